@@ -109,4 +109,5 @@ def grid_moments(counts: DataFrame, n_cells: int | Column, keys: tuple[str, ...]
         "sum_sq",
         mean.alias("mean"),
         F.when(variance > 0, F.sqrt(variance)).alias("stddev"),
+        variance.alias("variance"),
     )

@@ -37,7 +37,9 @@ def attach_moments(sums: DataFrame, moments: DataFrame, keys: tuple[str, ...] =
     """
     if not keys:
         return sums.crossJoin(F.broadcast(moments.select("n_cells", "mean", "stddev")))
-    return sums.join(moments.select(*keys, "n_cells", "mean", "stddev"), list(keys), "inner")
+    m = moments.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "n_cells", "mean", "stddev")
+    cond = [sums[k].eqNullSafe(m[f"_m_{k}"]) for k in keys]
+    return sums.join(m, cond, "inner").drop(*[f"_m_{k}" for k in keys])
 
 
 def score_sums(sums: DataFrame, moments: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -50,7 +52,7 @@ def score_sums(sums: DataFrame, moments: DataFrame, keys: tuple[str, ...] = ())
 
 def cell_scores(
     counts: DataFrame,
-    n_cells: int,
+    n_cells: int | Column,
     axes: tuple[str, ...] = AXES_3D,
     keys: tuple[str, ...] = (),
     radius: int = 1,

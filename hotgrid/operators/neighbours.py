@@ -57,8 +57,9 @@ def expand_to_neighbours(
 def neighbourhood_sums(
     counts: DataFrame, axes: tuple[str, ...] = AXES_3D, keys: tuple[str, ...] = (), radius: int = 1, value: str = "cnt"
 ) -> DataFrame:
-    """Per occupied cell: w = occupied cells within ``radius`` (itself included) and
-    l = their summed value. Columns: keys..., axes..., w, l."""
+    """Per occupied cell: w = occupied cells within ``radius`` (itself included),
+    l = their summed value and own = the cell's own value.
+    Columns: keys..., axes..., w, l, own."""
     expanded = expand_to_neighbours(counts, axes, keys, radius, value)
     return (
         expanded.groupBy(*keys, *axes)
@@ -66,6 +67,7 @@ def neighbourhood_sums(
             F.count(F.lit(1)).alias("w"),
             F.sum("v").cast("long").alias("l"),
             F.max((F.col("ring") == 0).cast("int")).alias("occupied"),
+            F.max(F.when(F.col("ring") == 0, F.col("v"))).alias("own"),
         )
         .where(F.col("occupied") == 1)
         .drop("occupied")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 
 import pandas as pd
@@ -14,6 +16,10 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits)
+    if isinstance(v, (datetime.date, datetime.datetime, pd.Timestamp)):
+        return pd.Timestamp(v).tz_localize(None) if pd.Timestamp(v).tzinfo else pd.Timestamp(v)
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == int(v) else float(v)
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     if pd.isna(v):
