@@ -9,6 +9,7 @@ lines, a tab for zone lines), which the readers accept when a path does not end
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRIP_SCHEMA = T.StructType(
@@ -40,9 +41,6 @@ ZONE_SCHEMA = T.StructType(
     ]
 )
 
-# A zone list delivered as text holds one rectangle per line and nothing else.
-ZONE_LINE_SCHEMA = T.StructType([T.StructField("rect_text", T.StringType())])
-
 FIX_SCHEMA = T.StructType(
     [
         T.StructField("fix_id", T.LongType()),
@@ -96,18 +94,14 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
-    """Zone lines from a Parquet table or headerless tab-separated text (one field)."""
+    """Zone lines from a Parquet table or headerless tab-separated text.
+
+    Text is read line by line so that empty lines survive (as malformed zones);
+    the rectangle is the first tab-separated field, kept verbatim.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(ZONE_SCHEMA).parquet(path)
-    return (
-        spark.read.schema(ZONE_LINE_SCHEMA)
-        .option("sep", "\t")
-        .option("header", "false")
-        .option("quote", "\u0000")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    return spark.read.text(path).select(F.get(F.split("value", "\t"), 0).alias("rect_text"))
 
 
 def write_single_csv(df: DataFrame, path: str, order: list, columns: list | None = None) -> None:
