@@ -132,15 +132,15 @@ HOT_CELL_SCHEMA = "x int, y int, z int"
 def run_hot_cell_analysis(spark: SparkSession, trip_path: str, output_path: str, k: int = 50) -> DataFrame:
     """Rank cells of the trips at ``trip_path`` and write the top k as one CSV file.
 
-    The folder is replaced on rerun; rows with a malformed point or time are written
-    to ``<output_path>_rejected``. Returns the written rows.
+    The folder is replaced on rerun; rows with a malformed point or time are first
+    written to ``<output_path>_rejected``. Returns the written rows.
     """
     trips = read_trips(spark, trip_path)
+    rejected_pickups(trips).write.mode("overwrite").parquet(f"{output_path}_rejected")
+    log.info("hot cell analysis: %d rows set aside", spark.read.parquet(f"{output_path}_rejected").count())
     top = hot_cell_ranking(trips, k)
+    # the result is written last, so its _SUCCESS marker means the whole analysis is done
     write_single_csv(top, output_path, G.rank_order(), columns=["x", "y", "z"])
-    rejected = rejected_pickups(trips)
-    rejected.write.mode("overwrite").parquet(f"{output_path}_rejected")
-    log.info("hot cell analysis: %d rows set aside", spark.read.parquet(f"{output_path}_rejected").count())
     return read_csv_result(spark, output_path, HOT_CELL_SCHEMA)
 
 
@@ -158,14 +158,11 @@ def cold_spot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.top_cells(s, 50, ascending=True)
 
 
-SIGNIFICANCE_LEVELS = [  # z-score thresholds of two-sided 99 %, 95 % and 90 % confidence
-    ("hot_99", 2.576), ("hot_95", 1.96), ("hot_90", 1.645),
-]
-
-
 def significant_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells whose Gi* z-score passes a two-sided 99 %, 95 % or 90 % threshold."""
     s = scores_of(spark, data_dir).select("x", "y", "z", "getis_ord")
     g = F.col("getis_ord")
+    # z-score thresholds of two-sided 99 %, 95 % and 90 % confidence
     category = (
         F.when(g >= 2.576, "hot_99").when(g >= 1.96, "hot_95").when(g >= 1.645, "hot_90")
         .when(g <= -2.576, "cold_99").when(g <= -1.96, "cold_95").when(g <= -1.645, "cold_90")

@@ -54,7 +54,6 @@ def run_hot_zone_analysis(spark: SparkSession, trip_path: str, zone_path: str, o
     trips = read_trips(spark, trip_path)
     zones = read_zones(spark, zone_path)
     counts = zone_counts(C.valid_points(trips, keep=()), zones)
-    write_single_csv(counts, output_path, ["rectangle"])
     bad_points = trips.where(P.point_status("pickup_point") != "ok").select(
         "trip_id", "source_file", "pickup_point", P.point_reason("pickup_point").alias("reason")
     )
@@ -65,6 +64,8 @@ def run_hot_zone_analysis(spark: SparkSession, trip_path: str, zone_path: str, o
         spark.read.parquet(f"{output_path}_rejected_points").count(),
         spark.read.parquet(f"{output_path}_rejected_zones").count(),
     )
+    # the result is written last, so its _SUCCESS marker means the whole analysis is done
+    write_single_csv(counts, output_path, ["rectangle"])
     return read_csv_result(spark, output_path, ZONE_COUNT_SCHEMA)
 
 
