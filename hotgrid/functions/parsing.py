@@ -36,6 +36,16 @@ def _fields(text: Column, n: int) -> list[Column]:
     return [F.trim(F.get(parts, i)) for i in range(n)]
 
 
+def is_decimal(field: Column) -> Column:
+    """True when ``field`` is a finite decimal number (NUMBER_PATTERN)."""
+    return field.rlike(NUMBER_PATTERN)
+
+
+def _time_shape(text: Column) -> Column:
+    """True for exactly 'dddd-dd-dd dd:dd:dd' (TIME_SHAPE_PATTERN)."""
+    return text.rlike(TIME_SHAPE_PATTERN)
+
+
 def _status(text: Column, ok: Column) -> Column:
     return F.when(text.isNull(), F.lit(NULL)).when(ok, F.lit(OK)).otherwise(F.lit(MALFORMED))
 
@@ -45,7 +55,7 @@ def _status(text: Column, ok: Column) -> Column:
 def point_ok(text: Column | str) -> Column:
     """True when the text is '(lon,lat[,...])' with two finite decimal numbers."""
     lon, lat = _fields(strip_parens(_col(text)), 2)
-    return F.coalesce(lon.rlike(NUMBER_PATTERN) & lat.rlike(NUMBER_PATTERN), F.lit(False))
+    return F.coalesce(is_decimal(lon) & is_decimal(lat), F.lit(False))
 
 
 def point_status(text: Column | str) -> Column:
@@ -56,13 +66,13 @@ def point_status(text: Column | str) -> Column:
 def point_lon(text: Column | str) -> Column:
     text = _col(text)
     lon, _ = _fields(strip_parens(text), 2)
-    return F.when(point_ok(text), lon.cast("double"))
+    return F.when(point_ok(text), lon.try_cast("double"))
 
 
 def point_lat(text: Column | str) -> Column:
     text = _col(text)
     _, lat = _fields(strip_parens(text), 2)
-    return F.when(point_ok(text), lat.cast("double"))
+    return F.when(point_ok(text), lat.try_cast("double"))
 
 
 def point_reason(text: Column | str) -> Column:
@@ -87,7 +97,7 @@ def parse_time(text: Column | str) -> Column:
     separator; the cast then rejects dates and hours that do not exist.
     """
     text = _col(text)
-    return F.when(text.rlike(TIME_SHAPE_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.when(_time_shape(text), text.try_cast("timestamp_ntz"))
 
 
 def time_status(text: Column | str) -> Column:
@@ -101,7 +111,7 @@ def time_reason(text: Column | str) -> Column:
     return (
         F.when(text.isNull(), F.lit(NULL))
         .when(parse_time(text).isNotNull(), F.lit(OK))
-        .when(text.rlike(TIME_SHAPE_PATTERN), F.lit("bad_date"))
+        .when(F.coalesce(_time_shape(text), F.lit(False)), F.lit("bad_date"))
         .otherwise(F.lit(MALFORMED))
     )
 
@@ -129,9 +139,9 @@ def _rect_fields(text: Column) -> list[Column]:
 def rectangle_ok(text: Column | str) -> Column:
     """True when the first four comma-separated fields are finite decimal numbers."""
     fields = _rect_fields(_col(text))
-    ok = fields[0].rlike(NUMBER_PATTERN)
+    ok = is_decimal(fields[0])
     for f in fields[1:]:
-        ok = ok & f.rlike(NUMBER_PATTERN)
+        ok = ok & is_decimal(f)
     return F.coalesce(ok, F.lit(False))
 
 
@@ -147,7 +157,7 @@ def rectangle_bounds(text: Column | str) -> dict[str, Column]:
     """
     text = _col(text)
     ok = rectangle_ok(text)
-    x1, y1, x2, y2 = (f.cast("double") for f in _rect_fields(text))
+    x1, y1, x2, y2 = (f.try_cast("double") for f in _rect_fields(text))
     return {
         "min_x": F.when(ok, F.least(x1, x2)),
         "min_y": F.when(ok, F.least(y1, y2)),

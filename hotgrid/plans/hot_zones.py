@@ -17,7 +17,7 @@ from hotgrid.functions import parsing as P
 from hotgrid.operators import cells as C
 from hotgrid.operators.range_join import parse_zones, points_in_zones
 from hotgrid.plans.common_sql import NUMBER_RE, VALID_PICKUPS, point_lat, point_lon
-from hotgrid.session import job_dir
+from hotgrid.session import job_dir, shared_dir
 from hotgrid.sources.tables import read_csv_result, read_table, read_trips, read_zones, table_path, write_single_csv
 
 log = logging.getLogger(__name__)
@@ -33,10 +33,20 @@ def distinct_zones(zones: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def zone_ids(zones: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """distinct_zones with a compact long ``zone_id``, materialized in the shared
+    checkpoint folder so the ids stay fixed. Joins and aggregations carry the id and
+    the multiplicity instead of the zone text, which is attached at the end."""
+    shared_dir(zones.sparkSession)
+    return distinct_zones(zones, keep).withColumn("zone_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
 def zone_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
     """(rectangle, count): matching (zone line, point row) pairs per zone text."""
-    pairs = points_in_zones(points.select("lon", "lat"), distinct_zones(zones))
-    return pairs.groupBy("rectangle").agg(F.sum("mult").cast("long").alias("count"))
+    ids = zone_ids(zones)
+    pairs = points_in_zones(points.select("lon", "lat"), ids.select("zone_id", "mult", "min_x", "min_y", "max_x", "max_y"))
+    counts = pairs.groupBy("zone_id").agg(F.sum("mult").cast("long").alias("count"))
+    return counts.join(ids.select("zone_id", "rectangle"), "zone_id").select("rectangle", "count")
 
 
 def rejected_zone_lines(zones: DataFrame) -> DataFrame:
@@ -167,20 +177,27 @@ def zone_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_od_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per (origin zone, destination zone): two chained range joins."""
+    """Trips per (origin zone, destination zone): two chained range joins on zone ids."""
     trips = _trips(spark, data_dir)
     both = trips.select(
         P.point_lon("pickup_point").alias("lon"), P.point_lat("pickup_point").alias("lat"),
         P.point_lon("dropoff_point").alias("dlon"), P.point_lat("dropoff_point").alias("dlat"),
     ).where(F.col("lon").isNotNull() & F.col("dlon").isNotNull())
-    zones = distinct_zones(_zones(spark, data_dir))
-    origin = points_in_zones(both, zones).select(
-        "dlon", "dlat", F.col("rectangle").alias("origin"), F.col("mult").alias("omult")
+    ids = zone_ids(_zones(spark, data_dir))
+    boxes = ids.select("zone_id", "mult", "min_x", "min_y", "max_x", "max_y")
+    origin = points_in_zones(both, boxes).select(
+        "dlon", "dlat", F.col("zone_id").alias("origin_id"), F.col("mult").alias("omult")
     )
-    dest = points_in_zones(origin, zones, lon="dlon", lat="dlat")
-    return dest.groupBy("origin", F.col("rectangle").alias("destination")).agg(
+    dest = points_in_zones(origin, boxes, lon="dlon", lat="dlat")
+    od = dest.groupBy("origin_id", F.col("zone_id").alias("dest_id")).agg(
         F.sum(F.col("omult") * F.col("mult")).cast("long").alias("trips")
     )
+    names = ids.select("zone_id", "rectangle")
+    return (
+        od.join(names.select(F.col("zone_id").alias("origin_id"), F.col("rectangle").alias("origin")), "origin_id")
+        .join(names.select(F.col("zone_id").alias("dest_id"), F.col("rectangle").alias("destination")), "dest_id")
+        .select("origin", "destination", "trips")
+    )
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------------
