@@ -32,11 +32,18 @@ def gi_star(w: Column, l: Column, n: Column, mean: Column, stddev: Column) -> Co
 def attach_moments(sums: DataFrame, moments: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Give every cell its group's grid moments.
 
-    Without group keys the moments are one row, so broadcasting them is bounded; per
-    group, the join is left to the planner (AQE broadcasts the side when it is small).
+    Without group keys the moments are a single row, read as scalar subqueries
+    (evaluated once, merged into one subquery by the optimizer); per group, the
+    moments join on the group keys and AQE broadcasts them when they are small.
     """
     if not keys:
-        return sums.crossJoin(F.broadcast(moments.select("n_cells", "mean", "stddev")))
+        return sums.withColumns(
+            {
+                "n_cells": moments.select("n_cells").scalar(),
+                "mean": moments.select("mean").scalar(),
+                "stddev": moments.select("stddev").scalar(),
+            }
+        )
     m = moments.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "n_cells", "mean", "stddev")
     cond = [sums[k].eqNullSafe(m[f"_m_{k}"]) for k in keys]
     return sums.join(m, cond, "inner").drop(*[f"_m_{k}" for k in keys])

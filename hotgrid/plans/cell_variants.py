@@ -155,9 +155,9 @@ def local_morans_i_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local Moran's I of each occupied cell against its occupied neighbours
     (itself excluded), with its HH / LL / HL / LH quadrant."""
     counts = counts_of(spark, data_dir)
-    moments = C.grid_moments(counts, N).select("mean", "variance")
-    sums = NB.neighbourhood_sums(counts).crossJoin(F.broadcast(moments))
-    own, mean, var = F.col("own").cast("double"), F.col("mean"), F.col("variance")
+    moments = C.grid_moments(counts, N)
+    sums = NB.neighbourhood_sums(counts)
+    own, mean, var = F.col("own").cast("double"), moments.select("mean").scalar(), moments.select("variance").scalar()
     n_nb = F.col("w") - 1
     nb_dev = (F.col("l") - F.col("own")).cast("double") - n_nb.cast("double") * mean
     nb_mean = (F.col("l") - F.col("own")).cast("double") / n_nb.cast("double")
@@ -282,10 +282,9 @@ def approx_heavy_cells(spark: SparkSession, data_dir: str, share: float = 0.001)
     estimate is exact and the threshold is applied against the exact total.
     """
     counts = counts_of(spark, data_dir)
-    total = counts.agg(F.sum("cnt").alias("p"))
+    total = counts.agg(F.sum("cnt").alias("p")).scalar()
     return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("cnt") >= F.lit(share) * F.col("p"))
+        counts.where(F.col("cnt") >= F.lit(share) * total)
         .select("x", "y", "z", F.col("cnt").cast("double").alias("est_cnt"))
     )
 
