@@ -6,7 +6,7 @@ a DataFrame. The plan for the headline ranking is:
     scan(pickup_point, pickup_time) -> parse + cell (one codegen stage)
       -> partial/final count per cell           (shuffle 1: occupied cells only)
       -> 27-offset expansion + sum per target   (shuffle 2: 27 rows per cell)
-      -> x one-row moments (broadcast)          (moments reuse shuffle 1)
+      -> one-row moments as scalar subqueries    (both read the materialized counts)
       -> TakeOrderedAndProject(50)
 """
 
@@ -23,7 +23,7 @@ from hotgrid.operators import cells as C
 from hotgrid.operators import getis_ord as G
 from hotgrid.operators import neighbours as NB
 from hotgrid.plans.common_sql import VALID_PICKUPS, gi_star_sql
-from hotgrid.session import job_dir
+from hotgrid.session import job_dir, materialize
 from hotgrid.sources.tables import read_csv_result, read_table, read_trips, write_single_csv
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,9 @@ def trips_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counts_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.cell_counts(C.assign_cells(trips_of(spark, data_dir)))
+    """Valid pickups per occupied cell, materialized once: the grid moments and the
+    neighbourhood sums both read these counts, and the trips are scanned only once."""
+    return materialize(C.cell_counts(C.assign_cells(trips_of(spark, data_dir), keep=())))
 
 
 def scores_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +124,8 @@ def rejected_pickups(trips: DataFrame, point_col: str = "pickup_point", time_col
 
 def hot_cell_ranking(trips: DataFrame, k: int = 50) -> DataFrame:
     """Top-k cells by Gi*: x, y, z, getis_ord in rank order."""
-    scores = G.cell_scores(C.cell_counts(C.assign_cells(trips, keep=())), N)
-    return G.top_cells(scores.select("x", "y", "z", "getis_ord"), k)
+    counts = materialize(C.cell_counts(C.assign_cells(trips, keep=())))
+    return G.top_cells(G.cell_scores(counts, N).select("x", "y", "z", "getis_ord"), k)
 
 
 HOT_CELL_SCHEMA = "x int, y int, z int"

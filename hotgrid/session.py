@@ -56,3 +56,14 @@ def local_session(
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def materialize(df):
+    """Write ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for small intermediate results (such as per-cell counts) that several
+    branches of a plan read, so the large input behind them is scanned once; the
+    checkpoint also survives the loss of the executors that computed it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
