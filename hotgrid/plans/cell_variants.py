@@ -85,8 +85,11 @@ def hot_cells_by_study_area(spark: SparkSession, data_dir: str, k: int = 50) ->
     ).cast("long")
     areas = areas.select("area_code", "min_lon", "min_lat", "max_lon", "max_lat", "cell_deg", "first_day", "last_day",
                          n_area.alias("area_n"))
-    if fits_broadcast(areas, 10_000):
-        areas = F.broadcast(areas)
+    # matching pickups to areas is a range condition, so the area list is broadcast;
+    # it is a short configuration table, checked rather than assumed to be small
+    if not fits_broadcast(areas, 10_000):
+        raise ValueError("more than 10000 study areas; run them in groups")
+    areas = F.broadcast(areas)
     v = C.valid_pickups(trips_of(spark, data_dir), keep=()).withColumn("day", F.dayofmonth("ts"))
     inside = (
         F.col("lon").between(F.col("min_lon"), F.col("max_lon"))

@@ -2,8 +2,8 @@
 
 Repeated deliveries share a trip_id; the first arrival wins. Corrections (fixes)
 are merged per trip in (fix_ts, fix_id) order: updates replace the fields they
-carry, a delete removes the trip. Both steps are keyed by trip_id, so the window of
-the deduplication and the merge join share one hash partitioning of the trips.
+carry, a delete removes the trip. Both steps are keyed by trip_id, so the
+deduplication's aggregation and the merge join share one hash partitioning.
 """
 
 from __future__ import annotations
@@ -29,22 +29,21 @@ ARRIVAL_ORDER = ["ingest_ts", "source_file"]
 LATE_SECONDS = 48 * 3600
 
 
-def first_arrival_order() -> list:
-    """Earliest ingest_ts, then smallest source_file; the remaining columns only
-    make the choice deterministic between rows that are not exact copies."""
-    rest = [c for c in TRIP_COLUMNS if c not in ARRIVAL_ORDER and c != "trip_id"]
-    return [F.col(c).asc_nulls_last() for c in ARRIVAL_ORDER + rest]
-
-
-def with_arrival_rank(trips: DataFrame) -> DataFrame:
-    """Add arrival = 1 for the row each trip_id keeps, 2.. for its repeats."""
-    w = Window.partitionBy("trip_id").orderBy(*first_arrival_order())
-    return trips.withColumn("arrival", F.row_number().over(w))
+def _rest_columns() -> list[str]:
+    return [c for c in TRIP_COLUMNS if c not in ARRIVAL_ORDER and c != "trip_id"]
 
 
 def dedupe(trips: DataFrame) -> DataFrame:
-    """One row per trip_id: its first arrival, all columns unchanged."""
-    return with_arrival_rank(trips).where(F.col("arrival") == 1).drop("arrival")
+    """One row per trip_id: its first arrival, all columns unchanged.
+
+    The smallest struct (ingest_ts, source_file, remaining columns) per trip_id is
+    its earliest arrival, ties broken by file name and then by the row itself, so
+    exact copies collapse to one row. As an aggregation it combines map-side: a
+    trip_id delivered very many times costs one row per map task in the shuffle.
+    """
+    order = [*ARRIVAL_ORDER, *_rest_columns()]
+    first = trips.groupBy("trip_id").agg(F.min(F.struct(*order)).alias("_first"))
+    return first.select("trip_id", *[F.col(f"_first.{c}").alias(c) for c in order]).select(*TRIP_COLUMNS)
 
 
 def merged_fixes(fixes: DataFrame) -> DataFrame:
@@ -137,23 +136,28 @@ def lag_seconds(ts_col: str = "ts") -> F.Column:
 
 
 def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landing file: rows, valid pickups, repeats dropped by dedupe, late rows."""
-    trips = read_table(spark, data_dir, "trip_points").select(
-        *TRIP_COLUMNS
-    )
-    ranked = with_arrival_rank(trips).select(
-        "source_file", "ingest_ts", "arrival", P.parse_time("pickup_time").alias("ts"),
-        P.point_ok("pickup_point").alias("point_ok"),
+    """Per landing file: rows, valid pickups, repeats dropped by dedupe, late rows.
+
+    repeated = the file's rows minus the rows of the file that dedupe keeps.
+    """
+    trips = read_table(spark, data_dir, "trip_points")
+    parsed = trips.select(
+        "source_file", "ingest_ts", P.parse_time("pickup_time").alias("ts"), P.point_ok("pickup_point").alias("point_ok")
     )
     valid = F.col("point_ok") & F.col("ts").isNotNull()
-    return ranked.groupBy("source_file").agg(
+    per_file = parsed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(valid, F.lit(1))).alias("valid"),
-        F.count(F.when(F.col("arrival") > 1, F.lit(1))).alias("repeated"),
         F.count(F.when(valid & (lag_seconds() > LATE_SECONDS), F.lit(1))).alias("late"),
         F.min("ingest_ts").alias("first_ingest"),
         F.max("ingest_ts").alias("last_ingest"),
     )
+    kept = dedupe(trips).groupBy("source_file").agg(F.count(F.lit(1)).alias("kept"))
+    return per_file.join(kept, "source_file", "left").select(
+        "source_file", "rows", "valid",
+        (F.col("rows") - F.coalesce("kept", F.lit(0))).alias("repeated"),
+        "late", "first_ingest", "last_ingest",
+    )
 
 
 TYPED_TRIP_COLUMNS = ["trip_id", "medallion", "pickup_time", "pickup_lon", "pickup_lat", "dropoff_time",
