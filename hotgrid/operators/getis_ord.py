@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.operators.cells import grid_moments
 from hotgrid.operators.neighbours import AXES_3D, neighbourhood_sums
+from hotgrid.session import materialize
 
 
 def gi_star(w: Column, l: Column, n: Column, mean: Column, stddev: Column) -> Column:
@@ -64,7 +65,14 @@ def cell_scores(
     keys: tuple[str, ...] = (),
     radius: int = 1,
 ) -> DataFrame:
-    """Gi* of every occupied cell: keys..., axes..., w, l, getis_ord."""
+    """Gi* of every occupied cell: keys..., axes..., w, l, own, getis_ord.
+
+    The counts feed both the moments and the neighbourhood sums, so they are
+    materialized once (they hold one row per occupied cell) and the input behind
+    them is read once. Streaming plans pass already-stored counts.
+    """
+    if not counts.isStreaming:
+        counts = materialize(counts)
     moments = grid_moments(counts, n_cells, keys)
     sums = neighbourhood_sums(counts, axes, keys, radius)
     return score_sums(sums, moments, keys)

@@ -18,6 +18,7 @@ from hotgrid.operators import neighbours as NB
 from hotgrid.operators.range_join import fits_broadcast
 from hotgrid.plans.common_sql import VALID_PICKUPS, cell, gi_star_sql, parse_time, point_lat, point_lon
 from hotgrid.plans.hot_cells import N, counts_of, scores_of, trips_of
+from hotgrid.session import materialize
 from hotgrid.sources.tables import read_table
 
 SCORE_COLS = ("x", "y", "z", "getis_ord")
@@ -118,7 +119,7 @@ def hot_cells_textbook(spark: SparkSession, data_dir: str, grid: GridSpec = STUD
     not by the data.
     """
     cells = C.assign_cells(trips_of(spark, data_dir), keep=()).where(in_grid(grid))
-    counts = C.cell_counts(cells)
+    counts = materialize(C.cell_counts(cells))
     moments = C.grid_moments(counts, grid.n_cells)
     sums = (
         NB.expand_to_neighbours(counts)

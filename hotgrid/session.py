@@ -65,5 +65,7 @@ def materialize(df):
     branches of a plan read, so the large input behind them is scanned once; the
     checkpoint also survives the loss of the executors that computed it.
     """
+    if df._jdf.queryExecution().analyzed().nodeName() == "LogicalRDD":
+        return df  # already materialized
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
