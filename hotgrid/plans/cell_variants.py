@@ -447,3 +447,28 @@ counts AS (SELECT x, y, z, count(*) AS cnt FROM valid GROUP BY x, y, z),
 top AS (SELECT x, y, z FROM scored ORDER BY getis_ord DESC NULLS LAST, x, y, z LIMIT 50)
 SELECT medallion, count(*) AS pickups, count(t.x) AS hot_pickups, count(t.x) / count(*) AS hot_share
 FROM valid v LEFT JOIN top t USING (x, y, z) GROUP BY medallion"""
+
+TRIP_VALIDATION_REPORT_SQL = f"""WITH r AS (
+  SELECT
+    CASE WHEN pickup_point IS NULL THEN 'null' WHEN {point_lon('pickup_point')} IS NOT NULL THEN 'ok'
+         WHEN regexp_full_match(trim(split_part(translate(pickup_point, '()', ''), ',', 1)), '[+-]?(?i:nan|inf|infinity)')
+           OR regexp_full_match(trim(split_part(translate(pickup_point, '()', ''), ',', 2)), '[+-]?(?i:nan|inf|infinity)')
+         THEN 'non_finite' ELSE 'malformed' END AS pickup_point,
+    CASE WHEN dropoff_point IS NULL THEN 'null' WHEN {point_lon('dropoff_point')} IS NOT NULL THEN 'ok'
+         WHEN regexp_full_match(trim(split_part(translate(dropoff_point, '()', ''), ',', 1)), '[+-]?(?i:nan|inf|infinity)')
+           OR regexp_full_match(trim(split_part(translate(dropoff_point, '()', ''), ',', 2)), '[+-]?(?i:nan|inf|infinity)')
+         THEN 'non_finite' ELSE 'malformed' END AS dropoff_point,
+    CASE WHEN pickup_time IS NULL THEN 'null' WHEN {parse_time('pickup_time')} IS NOT NULL THEN 'ok'
+         WHEN regexp_full_match(pickup_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN 'bad_date'
+         ELSE 'malformed' END AS pickup_time,
+    CASE WHEN dropoff_time IS NULL THEN 'null' WHEN {parse_time('dropoff_time')} IS NOT NULL THEN 'ok'
+         WHEN regexp_full_match(dropoff_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN 'bad_date'
+         ELSE 'malformed' END AS dropoff_time
+  FROM trip_points
+)
+SELECT field, reason, count(*) AS rows FROM (
+  SELECT 'pickup_point' AS field, pickup_point AS reason FROM r UNION ALL
+  SELECT 'dropoff_point', dropoff_point FROM r UNION ALL
+  SELECT 'pickup_time', pickup_time FROM r UNION ALL
+  SELECT 'dropoff_time', dropoff_time FROM r
+) GROUP BY field, reason"""

@@ -22,7 +22,7 @@ from hotgrid.functions.cells import STUDY_AREA
 from hotgrid.operators import cells as C
 from hotgrid.operators import getis_ord as G
 from hotgrid.operators import neighbours as NB
-from hotgrid.plans.common_sql import VALID_PICKUPS, gi_star_sql
+from hotgrid.plans.common_sql import NUMBER_RE, VALID_PICKUPS, gi_star_sql, parse_time
 from hotgrid.session import job_dir, materialize
 from hotgrid.sources.tables import read_csv_result, read_table, read_trips, write_single_csv
 
@@ -96,7 +96,8 @@ def grid_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighborhood_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    return NB.neighbourhood_sums(counts_of(spark, data_dir))
+    """Per occupied cell: occupied neighbours w (itself included) and their pickups l."""
+    return NB.neighbourhood_sums(counts_of(spark, data_dir)).select("x", "y", "z", "w", "l")
 
 
 def cell_neighbor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,3 +207,73 @@ HOT_CELL_ANALYSIS_SQL = f"""WITH {VALID_PICKUPS},
 counts AS (SELECT x, y, z, count(*) AS cnt FROM valid GROUP BY x, y, z),
 {gi_star_sql('counts', N)}
 SELECT x, y, z FROM scored ORDER BY getis_ord DESC NULLS LAST, x, y, z LIMIT 50"""
+
+_COUNTS_CTE = "counts AS (SELECT x, y, z, count(*) AS cnt FROM valid GROUP BY x, y, z)"
+_POINT_FIELDS = """pf AS (
+  SELECT trip_id, pickup_point, pickup_time,
+         trim(split_part(translate(pickup_point, '()', ''), ',', 1)) AS f0,
+         trim(split_part(translate(pickup_point, '()', ''), ',', 2)) AS f1
+  FROM trip_points
+)"""
+
+PARSE_POINTS_SQL = f"""WITH {_POINT_FIELDS},
+ok AS (SELECT *, coalesce(regexp_full_match(f0, '{NUMBER_RE}') AND regexp_full_match(f1, '{NUMBER_RE}'), false) AS good FROM pf)
+SELECT trip_id, CASE WHEN good THEN CAST(f0 AS DOUBLE) END AS lon, CASE WHEN good THEN CAST(f1 AS DOUBLE) END AS lat,
+       CASE WHEN pickup_point IS NULL THEN 'null' WHEN good THEN 'ok' ELSE 'malformed' END AS status
+FROM ok"""
+
+PARSE_PICKUP_TIMES_SQL = f"""WITH t AS (SELECT trip_id, pickup_time AS raw, {parse_time('pickup_time')} AS ts FROM trip_points)
+SELECT trip_id, ts AS pickup_time,
+       CASE WHEN raw IS NULL THEN 'null' WHEN ts IS NOT NULL THEN 'ok' ELSE 'malformed' END AS status
+FROM t"""
+
+ASSIGN_CELLS_SQL = f"WITH {VALID_PICKUPS} SELECT trip_id, x, y, z FROM valid"
+
+CELL_DAY_OF_YEAR_SQL = f"WITH {VALID_PICKUPS} SELECT trip_id, x, y, CAST(dayofyear(ts) AS INTEGER) AS day_of_year FROM valid"
+
+DISTINCT_CELLS_SQL = f"WITH {VALID_PICKUPS} SELECT DISTINCT x, y, z FROM valid"
+
+OCCUPIED_CELL_COUNT_SQL = f"WITH {VALID_PICKUPS} SELECT count(*) AS cells FROM (SELECT DISTINCT x, y, z FROM valid)"
+
+GRID_MOMENTS_SQL = f"""WITH {VALID_PICKUPS}, {_COUNTS_CTE}
+SELECT {N} AS n_cells, coalesce(sum(cnt), 0) AS total, coalesce(sum(cnt::HUGEINT * cnt), 0) AS sum_sq,
+       coalesce(sum(cnt), 0)::DOUBLE / {N} AS mean,
+       CASE WHEN sum(cnt::HUGEINT * cnt)::DOUBLE / {N} - (sum(cnt)::DOUBLE / {N}) ^ 2 > 0
+            THEN sqrt(sum(cnt::HUGEINT * cnt)::DOUBLE / {N} - (sum(cnt)::DOUBLE / {N}) ^ 2) END AS stddev
+FROM counts"""
+
+NEIGHBORHOOD_SUMS_SQL = f"""WITH {VALID_PICKUPS}, {_COUNTS_CTE}
+SELECT a.x, a.y, a.z, count(*) AS w, sum(b.cnt) AS l
+FROM counts a JOIN counts b ON b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1
+     AND b.z BETWEEN a.z - 1 AND a.z + 1
+GROUP BY a.x, a.y, a.z"""
+
+CELL_NEIGHBOR_PAIRS_SQL = f"""WITH {VALID_PICKUPS}, {_COUNTS_CTE}
+SELECT a.x, a.y, a.z, b.x AS nx, b.y AS ny, b.z AS nz, b.cnt AS ncnt
+FROM counts a JOIN counts b ON b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1
+     AND b.z BETWEEN a.z - 1 AND a.z + 1"""
+
+_SCORED = f"WITH {VALID_PICKUPS}, {_COUNTS_CTE},\n{gi_star_sql('counts', N)}"
+
+COLD_SPOT_CELLS_SQL = f"""{_SCORED}
+SELECT x, y, z, getis_ord FROM scored WHERE getis_ord IS NOT NULL ORDER BY getis_ord, x, y, z LIMIT 50"""
+
+SIGNIFICANT_HOT_CELLS_SQL = f"""{_SCORED}
+SELECT * FROM (
+  SELECT x, y, z, getis_ord,
+         CASE WHEN getis_ord >= 2.576 THEN 'hot_99' WHEN getis_ord >= 1.96 THEN 'hot_95' WHEN getis_ord >= 1.645 THEN 'hot_90'
+              WHEN getis_ord <= -2.576 THEN 'cold_99' WHEN getis_ord <= -1.96 THEN 'cold_95'
+              WHEN getis_ord <= -1.645 THEN 'cold_90' END AS category
+  FROM scored
+) WHERE category IS NOT NULL"""
+
+HOT_CELLS_DAILY_TOP_SQL = f"""{_SCORED}
+SELECT z, CAST(rank AS INTEGER) AS rank, x, y, getis_ord FROM (
+  SELECT *, row_number() OVER (PARTITION BY z ORDER BY getis_ord DESC NULLS LAST, x, y) AS rank FROM scored
+) WHERE rank <= 5"""
+
+HOT_SPOT_PERSISTENCE_SQL = f"""{_SCORED}
+SELECT x, y, count(*) FILTER (WHERE getis_ord >= 1.96) AS hot_days,
+       min(z) FILTER (WHERE getis_ord >= 1.96) AS first_day, max(z) FILTER (WHERE getis_ord >= 1.96) AS last_day,
+       max(getis_ord) AS max_getis_ord
+FROM scored GROUP BY x, y HAVING count(*) FILTER (WHERE getis_ord >= 1.96) > 0"""
