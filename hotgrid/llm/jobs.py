@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import decontamination
+from hotgrid.llm import decontamination, language, repetition
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,30 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         decontamination.is_contaminated().alias("contaminated"),
         "longest_match",
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model that learns from two thirds of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.train(docs.where(~F.coalesce(held_out, F.lit(False))))
+    found = language.identify(docs.withColumn("held_out", F.coalesce(held_out, F.lit(False))), model, keep=["doc_id", "held_out"])
+    return found.select("row.doc_id", "row.held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and repetition counts of every document, and whether the quality rules keep it."""
+    found = repetition.measure_repetition(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    found = found.withColumn("base_failed", repetition.fails_counts())
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        (~F.col("base_failed") & ~repetition.is_repetitive()).alias("kept"),
+        "repeat_chars",
+        "longest_repeat",
+    )

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as ST
 
 SLICE_BYTES = 4 << 20
 _HASH_BLOCK = 1 << 19
@@ -51,6 +52,11 @@ def carried(docs: DataFrame, text: str, keep: list[str] | None = None) -> DataFr
     return docs.select(kept.alias("row"), column(text).cast("string").alias("text"))
 
 
+def result_schema(frame: DataFrame, more: str) -> ST.StructType:
+    """Schema of a map that passes on ``row`` and adds columns, given as DDL."""
+    return ST.StructType([frame.schema["row"], *ST.StructType.fromDDL(more).fields])
+
+
 def utf8(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all strings as one array, and the offsets of each (null: empty)."""
     if isinstance(values, pa.ChunkedArray):
