@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import decontamination, language, repetition
+from hotgrid.llm import decontamination, language, near_duplicates, repetition
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "repeat_chars",
         "longest_repeat",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the size of its shingle set and the group of near duplicates it is in."""
+    found = near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return found.select("row.doc_id", "n_shingles", "component_id")
