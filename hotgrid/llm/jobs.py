@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import decontamination, language, near_duplicates, repetition
+from hotgrid.llm import decontamination, language, near_duplicates, repetition, substring_dedup, url_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the size of its shingle set and the group of near duplicates it is in."""
     found = near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents"), keep=["doc_id"])
     return found.select("row.doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left once passages that occur earlier in the corpus are cut out."""
+    found = substring_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return found.select(
+        "row.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+#: Host, path and verdict of the rules that page urls are judged by.
+PAGE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, longest fitting rule and verdict of every page's url."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    found = url_rules.judge_urls(_table(spark, data_dir, "pages"), rules, keep=["page_id"])
+    return found.select("row.page_id", "host", "path", "rule", "verdict")
