@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import decontamination, language, near_duplicates, repetition, substring_dedup, url_rules
+from hotgrid.llm import decontamination, language, language_model, near_duplicates, repetition, substring_dedup, url_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,13 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
     found = url_rules.judge_urls(_table(spark, data_dir, "pages"), rules, keep=["page_id"])
     return found.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, by a model of six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model, vocabulary = language_model.train(docs.where(~F.col("held_out")))
+    found = language_model.score_texts(docs, model, vocabulary, keep=["doc_id", "held_out"])
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return found.select("row.doc_id", "row.held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
