@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import decontamination, language, language_model, near_duplicates, repetition, substring_dedup, url_rules
+from hotgrid.llm import decontamination, language, language_model, near_duplicates, pieces, repetition, substring_dedup, url_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     found = language_model.score_texts(docs, model, vocabulary, keep=["doc_id", "held_out"])
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return found.select("row.doc_id", "row.held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled SentencePiece ids of every document, and whether they decode to its text."""
+    found = pieces.encode(_table(spark, data_dir, "documents"), pieces.read_pieces(), keep=["doc_id"])
+    return found.select("row.doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "lossless")

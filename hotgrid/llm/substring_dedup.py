@@ -239,3 +239,17 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     schema = T.result_schema(found, "n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
     return found.mapInArrow(_remove, schema)
 
+
+def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without their repeated passages, with their own columns.
+
+    Characters that a cut splits go too, as do documents of which only white space is left.
+    Documents without a repeated passage stay as they are.
+    """
+    found = remove_repeated_passages(docs, doc_id, text)
+    old = found["row"].getField(text)
+    valid = F.make_valid_utf8(F.col("kept").cast("string"))
+    broken = F.lit("�")
+    new = F.when(F.size("removed") == 0, old).when(F.contains(old, broken), valid).otherwise(F.replace(valid, broken, F.lit("")))
+    cut = found.select(F.size("removed").alias("cuts"), F.col("row").withField("`" + text + "`", new).alias("row"))
+    return cut.where((F.col("cuts") == 0) | F.col("row").getField(text).rlike(r"\S")).select("row.*")

@@ -65,3 +65,12 @@ def test_suffix_order():
 
 def test_empty_table(spark):
     assert D.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_cut_documents_keep_their_columns(spark):
+    rng = random.Random(1)
+    passage = "".join(rng.choice("abé ") for _ in range(130)) + "é"
+    rows = [(1, f"first {passage} end", "a"), (2, passage, "b"), (3, f"x{passage}y", "c"), (4, None, "d"), (5, " ", "e")]
+    cut = D.cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, kept string"))
+    assert cut.columns == ["doc_id", "text", "kept"]
+    assert sorted(tuple(r) for r in cut.collect()) == [rows[0], (3, "xy", "c"), rows[3], rows[4]]
