@@ -21,6 +21,8 @@ from hotgrid.llm import text as T
 
 SPACE = 32
 BYTE_WEIGHT = -12.0
+#: Text whose lattices are held at once; each byte takes some hundred bytes of memory.
+LATTICE_BYTES = 1 << 20
 
 
 class Pieces:
@@ -192,7 +194,7 @@ def encode(docs: DataFrame, pieces: Pieces, key: str = "doc_id", text: str = "te
     frame = docs.select(F.struct(*[T.column(c) for c in columns]).alias("row"), T.column(text).cast("string").alias("text"), seed)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in T.slices(batches):
+        for batch in T.slices(batches, limit=LATTICE_BYTES):
             texts = batch.column("text")
             ids, first = shared.value.encode(texts, batch.column("seed").to_numpy().view(np.uint64))
             data, at = T.utf8(texts)
