@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import decontamination, language, language_model, near_duplicates, pieces, repetition, substring_dedup, url_rules
+from hotgrid.llm import (
+    decontamination,
+    language,
+    language_model,
+    near_duplicates,
+    pieces,
+    repetition,
+    substring_dedup,
+    token_files,
+    url_rules,
+)
+from hotgrid.session import job_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +109,11 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled SentencePiece ids of every document, and whether they decode to its text."""
     found = pieces.encode(_table(spark, data_dir, "documents"), pieces.read_pieces(), keep=["doc_id"])
     return found.select("row.doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "lossless")
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents, read them back, and describe each document's ids."""
+    path = job_dir(spark, "token-ids")
+    token_files.write_tokens(_table(spark, data_dir, "documents"), path)
+    found = token_files.read_tokens(spark, path)
+    return found.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
