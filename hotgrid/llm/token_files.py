@@ -79,7 +79,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, doc_i
 
     ``tokenizer`` is the file of a tokenizer that drops white space; by default the one in the
     folder ``TOKENIZER_DIR``. Each text ends with id 1; null texts are empty. Null ids come
-    first; texts with equal ids are in the order of their text. ``path`` must not exist.
+    first; texts with equal ids are in the order of a hash. ``path`` must not exist.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -107,7 +107,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, doc_i
             names=["part", "docs", "counts", "blocks"],
         )
 
-    parts = frame.repartitionByRange(total // PART_BYTES + 1, "doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # whole texts as sort keys would reach the driver in the sample that finds the ranges
+    order = ["doc_id", F.xxhash64("text")]
+    parts = frame.repartitionByRange(total // PART_BYTES + 1, *order).sortWithinPartitions(*order)
     parts = parts.withColumn("part", F.spark_partition_id())
     parts.mapInArrow(run, "part int, docs array<long>, counts array<long>, blocks array<binary>").write.parquet(path)
 
