@@ -106,10 +106,14 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each component, the one that names it, with its own columns.
 
-    Of repeated rows with that id, any one stays. Texts without words all stay.
+    Of repeated rows with that id, any one stays; texts without words are one row an id, too.
+    Ids are whole numbers or null.
     """
-    found = group_near_duplicates(docs, doc_id, text)
-    own = found["row"].getField(doc_id)
-    kept = found.where((F.col("n_shingles") == 0) | own.eqNullSafe(F.col("component_id")))
-    alone = F.when(F.col("n_shingles") == 0, F.monotonically_increasing_id()).otherwise(F.lit(-1))
-    return kept.withColumn("alone", alone).dropDuplicates(["component_id", "alone"]).select("row.*")
+    own_id, body = T.column(doc_id).cast("long"), T.column(text).cast("string")
+    key = F.struct(F.coalesce(own_id, F.lit(0)).alias("id"), own_id.isNull().alias("none"), F.xxhash64(body).alias("body"))
+    # only ids and text go through the grouping; whole rows are dealt once, to meet the chosen ids
+    slim = docs.select(own_id.alias("id"), body.alias("text"), key.alias("key"))
+    found = group_near_duplicates(slim, "id", "text", keep=["id", "key"])
+    chosen = found.where((F.col("n_shingles") == 0) | F.col("row.id").eqNullSafe(F.col("component_id"))).select("row.key").distinct()
+    rows = docs.select(F.struct(*[T.column(c) for c in docs.columns]).alias("row"), key.alias("key"))
+    return rows.join(chosen, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row")).select("row.*")
