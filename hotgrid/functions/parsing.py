@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction). No exponent, no NaN or Infinity, ASCII minus only.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Text spelling a non-finite double.
-NON_FINITE_PATTERN = r"^[+-]?(?i:nan|inf|infinity)$"
+NON_FINITE_PATTERN = r"^[+-]?(?i:nan|inf|infinity)\z"
 # Exactly 'yyyy-MM-dd HH:mm:ss', nothing before or after.
-TIME_SHAPE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_SHAPE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 OK, NULL, MALFORMED = "ok", "null", "malformed"
 
@@ -37,8 +37,8 @@ def _fields(text: Column, n: int) -> list[Column]:
 
 
 def is_decimal(field: Column) -> Column:
-    """True when ``field`` is a finite decimal number (NUMBER_PATTERN)."""
-    return field.rlike(NUMBER_PATTERN)
+    """True when ``field`` is a decimal number (NUMBER_PATTERN) that fits a finite double."""
+    return field.rlike(NUMBER_PATTERN) & (F.abs(field.try_cast("double")) < float("inf"))
 
 
 def _time_shape(text: Column) -> Column:

@@ -54,23 +54,22 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(spokes.union(hub))
 
 
-def component_edges(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def component_edges(edges: DataFrame) -> DataFrame:
     """Converged star edges (a, root) with a > root for every non-root node."""
     shared_dir(edges.sparkSession)
     e = _canonical(edges.select(F.col("src").cast("long").alias("a"), F.col("dst").cast("long").alias("b")))
     e = e.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e).checkpoint(eager=True)).checkpoint(eager=True)
         same = nxt.count() == e.count() and nxt.subtract(e).limit(1).count() == 0
         e = nxt
         if same:
-            break
-    return e
+            return e
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each long ``node`` with the smallest node of its component: (node, label)."""
-    stars = component_edges(edges, max_rounds).groupBy("a").agg(F.min("b").alias("root"))
+    stars = component_edges(edges).groupBy("a").agg(F.min("b").alias("root"))
     return nodes.select("node").join(stars.withColumnRenamed("a", "node"), "node", "left").select(
         "node", F.coalesce("root", "node").alias("label")
     )

@@ -28,7 +28,6 @@ LEVEL_RATIO = 16
 MAX_LEVELS = 6
 DEFAULT_BUCKET_DEG = 0.01
 DEFAULT_MAX_FANOUT = 64
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def parse_zones(zones: DataFrame, text_col: str = "rect_text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -80,11 +79,6 @@ def _point_keys(levels: list[int], bucket_deg: float, lon: str, lat: str) -> Col
     )
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when df has at most max_rows rows; the probe reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def contains(lon: str = "lon", lat: str = "lat") -> Column:
     """Closed containment: edges and corners are inside."""
     return (
@@ -100,7 +94,6 @@ def points_in_zones(
     lat: str = "lat",
     bucket_deg: float = DEFAULT_BUCKET_DEG,
     max_fanout: int = DEFAULT_MAX_FANOUT,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """All (point, zone) pairs with the point inside the zone's closed box.
 
@@ -115,8 +108,6 @@ def points_in_zones(
     keyed_points = points.withColumn("_k", F.explode(_point_keys(levels, bucket_deg, lon, lat))).select(
         "*", F.col("_k.level").alias("level"), F.col("_k.bx").alias("bx"), F.col("_k.by").alias("by")
     ).drop("_k")
-    if fits_broadcast(keyed_zones, broadcast_rows):
-        keyed_zones = F.broadcast(keyed_zones)
     joined = keyed_points.join(keyed_zones, ["level", "bx", "by"], "inner").where(contains(lon, lat))
     return joined.drop("level", "bx", "by", "min_x", "min_y", "max_x", "max_y")
 

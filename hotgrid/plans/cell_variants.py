@@ -15,7 +15,7 @@ from hotgrid.functions.cells import DAY_OF_YEAR_AREA, HOUR_OF_DAY_AREA, STUDY_AR
 from hotgrid.operators import cells as C
 from hotgrid.operators import getis_ord as G
 from hotgrid.operators import neighbours as NB
-from hotgrid.operators.range_join import fits_broadcast
+from hotgrid.operators.range_join import points_in_zones
 from hotgrid.plans.common_sql import VALID_PICKUPS, cell, gi_star_sql, parse_time, point_lat, point_lon
 from hotgrid.plans.hot_cells import N, counts_of, scores_of, trips_of
 from hotgrid.session import materialize
@@ -75,8 +75,8 @@ def hot_cells_per_vendor(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def hot_cells_by_study_area(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Ranking once per study area, each with its own bounds, cell size and days.
 
-    Pickups are matched to the areas containing them (an area list is small; it is
-    broadcast only after a bounded size probe) and every later step is keyed by area.
+    Pickups are matched to the areas containing them by the bucketed range join, and
+    every later step is keyed by area.
     """
     areas = read_table(spark, data_dir, "study_areas")
     n_area = (
@@ -86,18 +86,10 @@ def hot_cells_by_study_area(spark: SparkSession, data_dir: str, k: int = 50) ->
     ).cast("long")
     areas = areas.select("area_code", "min_lon", "min_lat", "max_lon", "max_lat", "cell_deg", "first_day", "last_day",
                          n_area.alias("area_n"))
-    # matching pickups to areas is a range condition, so the area list is broadcast;
-    # it is a short configuration table, checked rather than assumed to be small
-    if not fits_broadcast(areas, 10_000):
-        raise ValueError("more than 10000 study areas; run them in groups")
-    areas = F.broadcast(areas)
+    boxes = areas.withColumnsRenamed({"min_lon": "min_x", "min_lat": "min_y", "max_lon": "max_x", "max_lat": "max_y"})
     v = C.valid_pickups(trips_of(spark, data_dir), keep=()).withColumn("day", F.dayofmonth("ts"))
-    inside = (
-        F.col("lon").between(F.col("min_lon"), F.col("max_lon"))
-        & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
-        & F.col("day").between(F.col("first_day"), F.col("last_day"))
-    )
-    cells = v.join(areas, inside, "inner").select(
+    inside = points_in_zones(v, boxes).where(F.col("day").between(F.col("first_day"), F.col("last_day")))
+    cells = inside.select(
         "area_code", "area_n", bucket("lon", F.col("cell_deg")).alias("x"),
         bucket("lat", F.col("cell_deg")).alias("y"), F.col("day").cast("int").alias("z"),
     )

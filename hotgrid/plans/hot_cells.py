@@ -92,7 +92,8 @@ def grid_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     m = C.grid_moments(counts_of(spark, data_dir), N)
     # A table without valid pickups still has one row of moments.
     return m.select("n_cells", F.coalesce("total", F.lit(0)).alias("total"),
-                    F.coalesce("sum_sq", F.lit(0).cast("decimal(38,0)")).alias("sum_sq"), "mean", "stddev")
+                    F.coalesce("sum_sq", F.lit(0).cast("decimal(38,0)")).alias("sum_sq"),
+                    *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("mean", "stddev")])
 
 
 def neighborhood_sums(spark: SparkSession, data_dir: str) -> DataFrame:
