@@ -12,9 +12,8 @@ Zones of very different sizes are handled with a small pyramid of bucket sizes
 most ``max_fanout`` buckets, which bounds the expansion of large zones. Points are
 keyed on every level that holds zones (a handful of levels at most).
 
-The bucketed zone side is broadcast only after a bounded probe shows it has at most
-``broadcast_rows`` rows; otherwise both sides are shuffled on the bucket key and AQE
-splits buckets that hold a large share of the points (dense clusters).
+Spark picks a broadcast or a shuffle by the size of the zone side; when both sides are
+shuffled on the bucket key, AQE splits buckets that hold a large share of the points (dense clusters).
 """
 
 from __future__ import annotations

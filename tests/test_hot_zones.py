@@ -52,7 +52,7 @@ def test_bucketed_join_equals_nested_loop_for_any_bucket(spark):
     want = rows(points_in_zones_nested_loop(pts, parsed).toPandas())
     for bucket in (0.01, 0.3, 1.0, 7.0):
         for fanout in (1, 4, 64):
-            got = rows(points_in_zones(pts, parsed, bucket_deg=bucket, max_fanout=fanout, broadcast_rows=2).toPandas())
+            got = rows(points_in_zones(pts, parsed, bucket_deg=bucket, max_fanout=fanout).toPandas())
             assert got == want, (bucket, fanout)
     counts = dict(
         points_in_zones(pts, parsed).groupBy("rectangle").count().select("rectangle", "count").collect()
