@@ -12,6 +12,7 @@ from hotgrid.llm import (
     near_duplicates,
     pieces,
     repetition,
+    sentence_dedup,
     substring_dedup,
     token_files,
     url_rules,
@@ -84,6 +85,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the text without sentences in runs that occur earlier in the corpus."""
+    found = sentence_dedup.remove_repeated_sentences(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return found.select("row.doc_id", "n_sentences", "n_removed", F.col("kept").alias("text"))
+
+
 #: Host, path and verdict of the rules that page urls are judged by.
 PAGE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
