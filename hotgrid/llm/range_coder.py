@@ -14,10 +14,13 @@ import zlib
 import numpy as np
 
 BLOCK = 4096
-MAGIC = b"IDRC"
+MAGIC = b"IDR2"
 ONE, TWO, ZERO = 1024, 2048, 1024
+#: Bits of the predictions' shares, and the least and greatest share of one.
+BITS, RARE, SURE = 15, 256, 30720
+_ORDERS = np.arange(3, dtype=np.int32)[:, None]
 _FULL = np.uint64(2**64 - 1)
-_SHIFT, _HALF = np.uint64(16), np.uint64(32)
+_SHARE, _ID, _WORD, _FIVE = np.uint64(BITS), np.uint64(16), np.uint64(32), np.uint64(5)
 _LOW, _TOP = np.uint64(1 << 24), np.uint64(1 << 32)
 
 
@@ -25,45 +28,48 @@ class Predictor:
     """Predicted ids of order 2, 1 and 0 for each block, and the ranges that they get."""
 
     def __init__(self, n: int):
-        lane = np.arange(n)
-        self.base = (lane * TWO, lane * ONE, lane * ZERO)
-        self.tables = [np.zeros(n * size, np.int64) for size in (TWO, ONE, ZERO)]
-        self.best, self.most = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        self.last, self.before = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        self.quick, self.slow = np.full((3, n), 1 << 13), np.full((3, n), 1 << 13)
-
-    def predict(self) -> np.ndarray:
-        """Bounds of the ranges of the three predictions, from 0; the rest is for any id."""
+        self.lane = np.arange(n)
+        self.base = (self.lane * TWO, self.lane * ONE, self.lane * ZERO)
+        self.tables = [np.zeros(n * size, np.uint16) for size in (TWO, ONE, ZERO)]
+        self.ids, self.own = np.zeros((3, n), np.int32), np.ones((3, n), bool)
+        self.most, self.best = np.zeros(n, np.uint16), np.zeros(n, np.int32)
+        self.last, self.before = np.zeros(n, np.int32), np.zeros(n, np.int32)
+        self.quick, self.slow = np.full((3, n), 1 << 12, np.int32), np.full((3, n), 1 << 12, np.int32)
+        self.bounds = np.zeros((5, n), np.int32)
+        self.bounds[4] = 1 << BITS
+
+    def predict(self) -> None:
+        """Set the bounds of the ranges of the three predictions, from 0; the rest is for any id."""
+        ids, own, bounds = self.ids, self.own, self.bounds
         self.two = self.base[0] + ((self.before * 31 + self.last * 7) & (TWO - 1))
         self.one = self.base[1] + (self.last & (ONE - 1))
-        self.ids = np.stack((self.tables[0][self.two], self.tables[1][self.one], self.best))
-        share = np.clip((self.quick + self.slow) >> 1, 256, 61440)
-        self.own = np.ones(share.shape, bool)
-        self.own[1] = self.ids[1] != self.ids[0]
-        self.own[2] = (self.ids[2] != self.ids[0]) & (self.ids[2] != self.ids[1])
-        share *= self.own
-        bounds = np.zeros((5, share.shape[1]), np.int64)
-        for k in range(3):
-            bounds[k + 1] = bounds[k] + (((65536 - bounds[k]) * share[k]) >> 16)
-        bounds[4] = 65536
-        return bounds
-
-    def learn(self, ids: np.ndarray) -> None:
-        open_ = np.ones(len(ids), bool)
-        for k in range(3):
-            hit = self.ids[k] == ids
-            asked = open_ & self.own[k]
-            goal = hit.astype(np.int64) << 16
-            self.quick[k] += np.where(asked, (goal - self.quick[k]) >> 4, 0)
-            self.slow[k] += np.where(asked, (goal - self.slow[k]) >> 7, 0)
-            open_ &= ~hit
+        ids[0], ids[1], ids[2] = self.tables[0][self.two], self.tables[1][self.one], self.best
+        own[1:] = ids[1:] != ids[0]
+        own[2] &= ids[2] != ids[1]
+        share = ((self.quick + self.slow) >> 1) * own
+        bounds[1] = share[0]
+        for k in (1, 2):
+            bounds[k + 1] = bounds[k] + (((1 << BITS) - bounds[k]) * share[k] >> BITS)
+
+    def part(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of one range of each block."""
+        at = which * len(self.lane) + self.lane
+        start = self.bounds.ravel()[at]
+        return start, self.bounds.ravel()[at + len(self.lane)] - start
+
+    def learn(self, ids: np.ndarray, which: np.ndarray) -> None:
+        asked = self.own & (which >= _ORDERS)
+        goal = (which == _ORDERS) * np.int32(SURE - RARE) + np.int32(RARE)
+        self.quick += (goal - self.quick >> 4) * asked
+        self.slow += (goal - self.slow >> 7) * asked
         self.tables[0][self.two] = ids
         self.tables[1][self.one] = ids
         slot = self.base[2] + (ids & (ZERO - 1))
-        seen = self.tables[2][slot] + 1
+        seen = self.tables[2][slot] + np.uint16(1)
         self.tables[2][slot] = seen
         more = seen > self.most
-        self.most, self.best = np.where(more, seen, self.most), np.where(more, ids, self.best)
+        np.copyto(self.most, seen, where=more)
+        np.copyto(self.best, ids, where=more)
         self.before, self.last = self.last, ids
 
 
@@ -73,55 +79,58 @@ class Range:
     def __init__(self, n: int):
         self.low, self.size = np.zeros(n, np.uint64), np.full(n, _FULL)
 
-    def narrow(self, start: np.ndarray, width: np.ndarray) -> np.ndarray:
-        """Take a part of the range, in 65536ths; tells which blocks are to shift out 32 bits."""
-        part = self.size >> _SHIFT
-        self.low = self.low + part * start.astype(np.uint64)
+    def narrow(self, start: np.ndarray, width: np.ndarray, bits: np.uint64) -> np.ndarray:
+        """Take a part of the range, in units of 2**-bits; tells which blocks are to shift out 32 bits."""
+        part = self.size >> bits
+        self.low += part * start.astype(np.uint64)
         self.size = part * width.astype(np.uint64)
         settled = (self.low ^ (self.low + self.size)) < _TOP
-        cut = ~settled & (self.size < _LOW)
-        self.size = np.where(cut, (~self.low + np.uint64(1)) & (_LOW - np.uint64(1)), self.size)
-        return settled | cut
+        out = settled | (self.size < _LOW)
+        cut = np.flatnonzero(out > settled)
+        if len(cut):
+            self.size[cut] = (~self.low[cut] + np.uint64(1)) & (_LOW - np.uint64(1))
+        return out
 
-    def shift(self, out: np.ndarray) -> None:
-        self.low = np.where(out, self.low << _HALF, self.low)
-        self.size = np.where(out, self.size << _HALF, self.size)
+    def shift(self, out: np.ndarray) -> np.ndarray:
+        by = out.astype(np.uint64) << _FIVE
+        self.low <<= by
+        self.size <<= by
+        return by
 
 
 def encode(ids: np.ndarray) -> list[bytes]:
     """Blocks of up to 4096 ids (0 to 65535): a header with count and checksum, then the code."""
     n = -(-len(ids) // BLOCK)
-    padded = np.zeros(n * BLOCK, np.int64)
+    padded = np.zeros(n * BLOCK, np.int32)
     padded[: len(ids)] = ids
     rows = np.ascontiguousarray(padded.reshape(n, BLOCK).T)
-    words, used, lane = np.zeros((n, 2 * BLOCK + 2), ">u4"), np.zeros(n, np.int64), np.arange(n)
+    words, used, lane = np.zeros((2 * BLOCK + 2, n), np.uint32), np.zeros(n, np.int64), np.arange(n)
     predictor, code = Predictor(n), Range(n)
 
-    def put(start: np.ndarray, width: np.ndarray) -> None:
+    def put(start: np.ndarray, width: np.ndarray, bits: np.uint64) -> None:
         nonlocal used
-        out = code.narrow(start, width)
-        words[lane, used] = code.low >> _HALF
-        used = used + out
+        out = code.narrow(start, width, bits)
+        words[used, lane] = code.low >> _WORD
+        used += out
         code.shift(out)
 
     for now in rows[: min(BLOCK, len(ids))]:
-        bounds = predictor.predict()
+        predictor.predict()
         match = (predictor.ids == now) & predictor.own
-        which = np.where(match[0], 0, np.where(match[1], 1, np.where(match[2], 2, 3)))
-        start = bounds[which, lane]
-        put(start, bounds[which + 1, lane] - start)
+        which = 3 - (match * (3 - _ORDERS)).sum(0, dtype=np.int32)
+        put(*predictor.part(which), _SHARE)
         free = which == 3
-        put(np.where(free, now, 0), np.where(free, 1, 65536))
-        predictor.learn(now)
+        put(now * free, np.where(free, 1, 65536), _ID)
+        predictor.learn(now, which)
     for _ in range(2):
-        words[lane, used] = code.low >> _HALF
-        used = used + 1
+        words[used, lane] = code.low >> _WORD
+        used += 1
         code.shift(np.ones(n, bool))
     out = []
     for k in range(n):
         own = ids[k * BLOCK : (k + 1) * BLOCK].astype("<u4").tobytes()
         head = MAGIC + (len(own) // 4).to_bytes(4, "big") + zlib.crc32(own).to_bytes(4, "big")
-        out.append(head + words[k, : used[k]].tobytes())
+        out.append(head + words[: used[k], k].astype(">u4").tobytes())
     return out
 
 
@@ -131,34 +140,33 @@ def decode(blocks: list[bytes]) -> np.ndarray:
     if not n:
         return np.empty(0, np.uint32)
     count = [int.from_bytes(b[4:8], "big") for b in blocks]
-    words, lane = np.zeros((n, max(len(b) for b in blocks) // 4 + 2), np.uint64), np.arange(n)
-    for row, block in zip(words, blocks, strict=True):
+    words, lane = np.zeros((2 * BLOCK + 4, n), np.uint32), np.arange(n)
+    for row, block in zip(words.T, blocks, strict=True):
         if block[:4] != MAGIC:
             raise ValueError("not a block of token ids")
         row[: len(block) // 4 - 3] = np.frombuffer(block, ">u4", offset=12)
-    value, used = words[:, 0] << _HALF | words[:, 1], np.full(n, 2)
+    value, used = words[0].astype(np.uint64) << _WORD | words[1], np.full(n, 2)
     predictor, code = Predictor(n), Range(n)
 
-    def place() -> np.ndarray:
-        return np.minimum((value - code.low) // (code.size >> _SHIFT), np.uint64(65535)).astype(np.int64)
+    def place(bits: np.uint64) -> np.ndarray:
+        most = (np.uint64(1) << bits) - np.uint64(1)
+        return np.minimum((value - code.low) // (code.size >> bits), most).astype(np.int32)
 
-    def take(start: np.ndarray, width: np.ndarray) -> None:
+    def take(start: np.ndarray, width: np.ndarray, bits: np.uint64) -> None:
         nonlocal value, used
-        out = code.narrow(start, width)
-        value = np.where(out, value << _HALF | words[lane, np.minimum(used, words.shape[1] - 1)], value)
-        used = used + out
-        code.shift(out)
+        out = code.narrow(start, width, bits)
+        value = (value << code.shift(out)) | words[used, lane] * out
+        used += out
 
-    rows = np.zeros((max(count), n), np.int64)
+    rows = np.zeros((max(count), n), np.int32)
     for step in range(len(rows)):
-        bounds = predictor.predict()
-        which = (place() >= bounds[1:4]).sum(0)
-        start = bounds[which, lane]
-        take(start, bounds[which + 1, lane] - start)
+        predictor.predict()
+        which = (place(_SHARE) >= predictor.bounds[1:4]).sum(0, dtype=np.int32)
+        take(*predictor.part(which), _SHARE)
         free = which == 3
-        now = np.where(free, place(), predictor.ids[np.minimum(which, 2), lane])
-        take(np.where(free, now, 0), np.where(free, 1, 65536))
-        predictor.learn(now)
+        now = np.where(free, place(_ID), predictor.ids[np.minimum(which, 2), lane])
+        take(now * free, np.where(free, 1, 65536), _ID)
+        predictor.learn(now, which)
         rows[step] = now
     out = [rows[:c, k].astype("<u4") for k, c in enumerate(count)]
     for ids, block in zip(out, blocks, strict=True):

@@ -21,37 +21,76 @@ from hotgrid.llm import range_coder
 from hotgrid.llm import text as T
 
 END = 1
-PART_BYTES = 16 << 20
+PART_BYTES = 32 << 20
 KNOWN_WORDS = 1_500_000
+#: A control character; its token stands between words that are tokenized together.
+SEPARATOR = 1
+
+
+#: Marks that end a token of letters before them: . , ! ? ; :
+_MARKS = np.zeros(256, bool)
+_MARKS[list(b".,!?;:")] = True
+_LETTERS = np.zeros(256, bool)
+_LETTERS[65:91] = _LETTERS[97:123] = True
+
+
+def _word_edges(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Starts of the texts, and places between an ASCII letter and a mark."""
+    return np.union1d(at, np.flatnonzero(_LETTERS[data[:-1]] & _MARKS[data[1:]]) + 1)
 
 
 class WordTokens:
     """Token ids of texts by way of their distinct words.
 
-    For tokenizers whose tokens never reach across white space; each word is tokenized once.
+    For tokenizers that lower-case and whose tokens never reach across white space, nor from a
+    letter to a mark after it. Each word is tokenized once, without the marks at its end.
     """
 
     def __init__(self, tokenizer: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        (self.separator,) = self.tokenizer.encode(chr(SEPARATOR), add_special_tokens=False).ids
         self.words, self.first = np.empty(0, np.uint64), np.zeros(1, np.int64)
         self.ids = np.empty(0, np.int32)
         self.at = np.empty(0, np.int64)
 
+    def _tokenize(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, together: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and the number of each, by texts of some words with separators between."""
+        place, _ = T.expand(starts, ends)
+        at = np.concatenate(([0], np.cumsum(ends - starts)))
+        if together > 1:
+            between = np.tile(np.array([32, SEPARATOR, 32], np.uint8), len(starts))
+            joined, at = np.insert(data[place], np.repeat(at[1:], 3), between), at + 3 * np.arange(len(at))
+        else:
+            joined = data[place]
+        cuts = np.append(at[:-1:together], at[-1])
+        texts = [joined[a:b].tobytes().decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        found = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate(found)
+        if together == 1:
+            return ids, np.array([len(f) for f in found])
+        word = ids != self.separator
+        return ids[word], np.diff(np.flatnonzero(~word), prepend=-1) - 1
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each with the end id, and the first of each text (one entry more)."""
         data, at = T.utf8(column)
-        starts, ends, first = T.runs(data, at, T.NOT_SPACE[data])
-        keys, one, of = np.unique(T.hashes(data, starts, ends), return_index=True, return_inverse=True)
+        starts, ends, first = T.runs(data, _word_edges(data, at), T.NOT_SPACE[data])
+        first = np.searchsorted(starts, at)
+        # names of special tokens are the one thing that upper case changes
+        special = np.any((data[:-1] == 60) & (data[1:] == 124))
+        codes = T.EXACT if special else T.FOLDED
+        keys, one, of = np.unique(T.hashes(data, starts, ends, codes), return_index=True, return_inverse=True)
         new = ~np.isin(keys, self.words, assume_unique=True)
         if new.any():
             if len(self.words) > KNOWN_WORDS:
                 self.words, self.at, self.ids, self.first = self.words[:0], self.at[:0], self.ids[:0], self.first[:1]
                 new[:] = True
-            texts = [data[a:b].tobytes().decode() for a, b in zip(starts[one[new]], ends[one[new]], strict=True)]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            begin = len(self.first) - 1 + np.arange(len(found))
-            self.first = np.append(self.first, self.first[-1] + np.cumsum([len(f) for f in found]))
-            self.ids = np.append(self.ids, np.fromiter(itertools.chain.from_iterable(found), np.int32))
+            together = 1 if special or np.any(data == SEPARATOR) else 500
+            found, size = self._tokenize(data, starts[one[new]], ends[one[new]], together)
+            begin = len(self.first) - 1 + np.arange(len(size))
+            self.first = np.append(self.first, self.first[-1] + np.cumsum(size))
+            self.ids = np.append(self.ids, found)
             words, places = np.append(self.words, keys[new]), np.append(self.at, begin)
             by = np.argsort(words)
             self.words, self.at = words[by], places[by]

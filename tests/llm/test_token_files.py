@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -41,3 +42,14 @@ def test_empty_table(spark):
     path = job_dir(spark, "tokens")
     F.write_tokens(spark.createDataFrame([], "doc_id long, text string"), path)
     assert F.read_tokens(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("extra", ["", "a\x01b \x01 c", "x<|endoftext|>.Y <|ENDOFTEXT|>"])
+def test_words_tokenized_together(extra):
+    """Marks after letters, upper case, combining accents, and the characters that forbid joining words."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["A.b c,d", "It's.'S a.́b é.É,. Hello!!World ...", "e.'s I'LL. don't,'t", None, "K.́x,́ İI.", "日本。A.B", extra]
+    ids, first = F.WordTokens(open(file, encoding="utf-8").read()).encode(pa.array(texts, pa.string()))
+    plain = Tokenizer.from_file(file)
+    for k, text in enumerate(texts):
+        assert ids[first[k] : first[k + 1]].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
