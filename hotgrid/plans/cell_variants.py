@@ -110,8 +110,8 @@ def hot_cells_textbook(spark: SparkSession, data_dir: str, grid: GridSpec = STUD
     ``grid.n_cells`` rows generated by ``spark.range``; its size is set by the grid,
     not by the data.
     """
-    cells = C.assign_cells(trips_of(spark, data_dir), keep=()).where(in_grid(grid))
-    counts = materialize(C.cell_counts(cells))
+    # a filter before the counts would parse each text again for every bound
+    counts = materialize(C.cell_counts(C.assign_cells(trips_of(spark, data_dir), keep=()))).where(in_grid(grid))
     moments = C.grid_moments(counts, grid.n_cells)
     sums = (
         NB.expand_to_neighbours(counts)

@@ -33,17 +33,19 @@ def _rest_columns() -> list[str]:
     return [c for c in TRIP_COLUMNS if c not in ARRIVAL_ORDER and c != "trip_id"]
 
 
-def dedupe(trips: DataFrame) -> DataFrame:
-    """One row per trip_id: its first arrival, all columns unchanged.
+def dedupe(trips: DataFrame, columns: list[str] = TRIP_COLUMNS) -> DataFrame:
+    """One row per trip_id: its first arrival, the given columns unchanged.
 
     The smallest struct (ingest_ts, source_file, remaining columns) per trip_id is
     its earliest arrival, ties broken by file name and then by the row itself, so
     exact copies collapse to one row. As an aggregation it combines map-side: a
     trip_id delivered very many times costs one row per map task in the shuffle.
+    Columns after the last given one can't change the others and aren't read.
     """
     order = [*ARRIVAL_ORDER, *_rest_columns()]
+    order = order[: 1 + max((order.index(c) for c in columns if c != "trip_id"), default=0)]
     first = trips.groupBy("trip_id").agg(F.min(F.struct(*order)).alias("_first"))
-    return first.select("trip_id", *[F.col(f"_first.{c}").alias(c) for c in order]).select(*TRIP_COLUMNS)
+    return first.select("trip_id", *[F.col(f"_first.{c}").alias(c) for c in order]).select(*columns)
 
 
 def merged_fixes(fixes: DataFrame) -> DataFrame:
@@ -71,12 +73,9 @@ def apply_fixes(trips: DataFrame, fixes: DataFrame) -> DataFrame:
     """
     m = merged_fixes(fixes)
     joined = trips.join(m, "trip_id", "left")
+    fixed = [c for c in ("pickup_time", "pickup_point", "fare_amount") if c in trips.columns]
     out = joined.where(F.coalesce(F.col("deleted"), F.lit(0)) == 0).withColumns(
-        {
-            "pickup_time": F.coalesce("new_pickup_time", "pickup_time"),
-            "pickup_point": F.coalesce("new_pickup_point", "pickup_point"),
-            "fare_amount": F.coalesce("new_fare_amount", "fare_amount"),
-        }
+        {c: F.coalesce(f"new_{c}", c) for c in fixed}
     )
     return out.select(*trips.columns)
 
@@ -90,11 +89,11 @@ CLEAN_COLUMNS = ["trip_id", "pickup_time", "pickup_point", "fare_amount", "medal
                  "dropoff_point", "source_file", "ingest_ts"]
 
 
-def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated trips with all fixes applied (all trip columns)."""
+def clean_trips(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """The given columns of deduplicated trips with all fixes applied."""
     trips = read_table(spark, data_dir, "trip_points")
     fixes = read_table(spark, data_dir, "trip_fixes")
-    return apply_fixes(dedupe(trips), fixes)
+    return apply_fixes(dedupe(trips, ["trip_id", *columns]), fixes)
 
 
 # --- jobs ---------------------------------------------------------------------------
@@ -107,7 +106,7 @@ def write_clean_trips(spark: SparkSession, data_dir: str, table_path: str) -> Da
     """Write the cleaned trip table and a report of fixes for unknown trips."""
     trips = read_table(spark, data_dir, "trip_points")
     fixes = read_table(spark, data_dir, "trip_fixes")
-    apply_fixes(dedupe(trips), fixes).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(table_path)
+    apply_fixes(dedupe(trips, CLEAN_COLUMNS), fixes).write.mode("overwrite").parquet(table_path)
     unknown_fixes(trips, fixes).write.mode("overwrite").parquet(f"{table_path}_unknown_fixes")
     log.info("apply fixes: %d fixes name unknown trips", spark.read.parquet(f"{table_path}_unknown_fixes").count())
     return spark.read.parquet(table_path)
@@ -120,13 +119,13 @@ def apply_trip_fixes(spark: SparkSession, data_dir: str, table_path: str | None
 
 def hot_cells_on_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot-cell ranking over deduplicated, corrected trips (with the score)."""
-    counts = C.cell_counts(C.assign_cells(clean_trips(spark, data_dir), keep=()))
+    counts = C.cell_counts(C.assign_cells(clean_trips(spark, data_dir, ["pickup_time", "pickup_point"]), keep=()))
     return G.top_cells(G.cell_scores(counts, N).select("x", "y", "z", "getis_ord"), 50)
 
 
 def hot_zones_on_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per zone text over deduplicated, corrected trips, ordered by text."""
-    points = C.valid_points(clean_trips(spark, data_dir), keep=())
+    points = C.valid_points(clean_trips(spark, data_dir, ["pickup_point"]), keep=())
     return zone_counts(points, read_table(spark, data_dir, "zone_boxes")).orderBy("rectangle")
 
 
@@ -152,7 +151,7 @@ def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("ingest_ts").alias("first_ingest"),
         F.max("ingest_ts").alias("last_ingest"),
     )
-    kept = dedupe(trips).groupBy("source_file").agg(F.count(F.lit(1)).alias("kept"))
+    kept = dedupe(trips, ARRIVAL_ORDER).groupBy("source_file").agg(F.count(F.lit(1)).alias("kept"))
     return per_file.join(kept, "source_file", "left").select(
         "source_file", "rows", "valid",
         (F.col("rows") - F.coalesce("kept", F.lit(0))).alias("repeated"),
