@@ -20,9 +20,8 @@ from hotgrid.llm.storage import stored
 SENTENCES = 3
 #: Runs with fewer bytes of words than this ("Yes. No. Thanks.") repeat by chance.
 LEAST_BYTES = 40
-#: Sentences of more words are split after one word in ``SPLIT``, picked by its hash.
-LONG_WORDS = 16
-SPLIT = np.uint64(8)
+#: Sentences of more words are split, so that every 50 words hold a full run wherever they start.
+LONG_WORDS = 12
 
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
@@ -38,6 +37,24 @@ def _edges(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate((at, np.flatnonzero(data == 10), stops, wide[np.isin(tail, _WIDE_STOPS)] + 3)))
 
 
+def _splits(words: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """Whether each word has the smallest hash of some ``LONG_WORDS`` words in a row of its sentence.
+
+    Any so many words have such a word, and the words around them don't change which it is.
+    """
+    reach = np.ones(len(words), np.int64)
+    before, after = np.ones((2, len(words)), bool)
+    for k in range(1, min(LONG_WORDS, len(words))):
+        same = sentence[k:] == sentence[:-k]
+        smaller = words[k:] <= words[:-k]
+        before[k:] &= same & smaller
+        after[:-k] &= same & ~smaller
+        before[:k] = after[-k:] = False
+        reach += before
+        reach += after
+    return reach >= LONG_WORDS
+
+
 def sentences(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     """(start, end, text, bytes of words, hash) of all sentences; white space before one belongs to it."""
     starts, ends, first = T.runs(data, _edges(data, at), T.NOT_SPACE[data]) if len(data) else (at[:0],) * 3
@@ -45,7 +62,8 @@ def sentences(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
         return at[:0], at[:0], at[:0], at[:0], np.empty(0, np.uint64)
     count = np.diff(first)
     words = T.hashes(data, starts, ends, T.FOLDED)
-    last = np.repeat(count > LONG_WORDS, count) & (words % SPLIT == 0)
+    last = np.repeat(count > LONG_WORDS, count)
+    last[last] = _splits(words[last], T.owners(first)[last])
     last[first[1:][count > 0] - 1] = True
     stop = np.flatnonzero(last)
     begin = np.append(0, stop[:-1] + 1)
@@ -110,8 +128,8 @@ def remove_repeated_sentences(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     Earlier means in a document with a smaller id, or before in the same document. A sentence
     ends at a line's end or after ``.``, ``!`` or ``?`` before white space (full-width stops:
-    anywhere); one of more than 16 words counts as several, split after the same words
-    wherever they stand. Case of A-Z and white space make no difference. A text of one or two
+    anywhere); one of more than 12 words counts as several of at most 12, split after the same
+    words wherever they stand, so any 50 words that two texts share hold a run. Case of A-Z and white space make no difference. A text of one or two
     sentences is one run, and runs with under 40 bytes of words never count as repeated.
 
     Returns ``row`` (the kept input columns), ``n_sentences``, ``n_removed`` and ``kept``, the

@@ -3,11 +3,14 @@
 import random
 import re
 
+import numpy as np
+import pytest
+
 from hotgrid.llm import sentence_dedup as D
 
 
 def brute(rows):
-    """Remaining text of each document; its sentences have at most 16 words."""
+    """Remaining text of each document; its sentences have at most 12 words."""
     seen, out = set(), {}
     for key, text in sorted({(-(2**63) if i is None else i, t or "") for i, t in rows}):
         parts = [p for p in re.findall(r"\s*[^\n]*?(?:[.!?](?=\s)|(?=\n)|$)", text) if p.strip()]
@@ -59,6 +62,42 @@ def test_passage_without_stops_inside_other_text(spark):
     assert not set(rows[1][1].split()) - set(passage.split()) - left
 
 
+def shared_run(first, second):
+    """Whether two texts have a run of sentences in common."""
+    found = []
+    for text in (first, second):
+        data = np.frombuffer(text.encode(), np.uint8)
+        _, _, of, size, codes = D.sentences(data, np.array([0, len(data)]))
+        found.append(set(D._runs(of, size, codes)[1].tolist()))
+    return bool(found[0] & found[1])
+
+
+@pytest.mark.parametrize("longest", [10**9, 40, 16, 12])
+def test_any_51_shared_words_hold_a_run(longest):
+    rng = random.Random(longest)
+
+    def make(n):
+        words, left = [], rng.randint(1, min(longest, 99))
+        for _ in range(n):
+            left -= 1
+            stop = left == 0 and longest < 10**9
+            words.append("".join(rng.choice("abcdefgh") for _ in range(6)) + "." * stop)
+            left = left or rng.randint(longest // 2, longest)
+        return " ".join(words)
+
+    for offset in range(400):
+        passage = make(51)
+        assert shared_run(f"{make(offset % 60)} {passage} {make(30)}", f"{make(40)} {passage} {make(offset % 37)}"), passage
+
+
+def test_sentences_cut_off_at_both_ends_of_a_passage():
+    rng = random.Random(8)
+    make = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    for _ in range(100):
+        passage = f"{make(10)}. {make(16)}. {make(16)}. {make(10)}"
+        assert shared_run(f"{make(6)} {passage} {make(6)}.", f"{make(3)} {passage} {make(2)}.")
+
+
 def test_full_width_stops(spark):
     sentences = ["今日はとても天気がいいです。", "明日は雨が降るでしょうか？", "傘を忘れないでください！"]
     rows = [(1, "".join(sentences)), (2, "別の文です。" + "".join(sentences) + "終わり。")]
