@@ -106,8 +106,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document, by a model of six sevenths of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     docs = _table(spark, data_dir, "documents").withColumn("held_out", held_out)
-    model, vocabulary = language_model.train(docs.where(~F.col("held_out")))
-    found = language_model.score_texts(docs, model, vocabulary, keep=["doc_id", "held_out"])
+    model, restaurants = language_model.train(docs.where(~F.col("held_out")))
+    found = language_model.score_texts(docs, model, restaurants, keep=["doc_id", "held_out"])
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return found.select("row.doc_id", "row.held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
