@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.llm import (
+    conversation_repair,
     decontamination,
     language,
     language_model,
+    line_dedup,
     near_duplicates,
     pieces,
     repetition,
     sentence_dedup,
     substring_dedup,
+    term_search,
     token_files,
     url_rules,
 )
@@ -91,6 +94,27 @@ def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("row.doc_id", "n_sentences", "n_removed", F.col("kept").alias("text"))
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left without lines that documents with smaller ids have too."""
+    found = line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return found.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per conversation: faults of its turns, the cheapest edits, and the repaired turns as one digest."""
+    found = conversation_repair.repair_conversations(turns, conversations)
+    lines = F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    digest = F.sha2(F.array_join(lines, "\n").cast("binary"), 256).alias("repaired_sha256")
+    return found.select("row.conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", digest)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    documents, items = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    found = term_search.search(documents, items, keep=["doc_id"], keep_query=["item_id"])
+    return found.select("query.item_id", "rank", "row.doc_id", "score")
+
+
 #: Host, path and verdict of the rules that page urls are judged by.
 PAGE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
