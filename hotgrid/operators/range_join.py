@@ -7,10 +7,11 @@ it falls in, so the join becomes an equi-join on (level, bx, by) followed by the
 containment test. A point has exactly one bucket per level and a zone lives on
 exactly one level, so every matching pair is produced exactly once - no distinct.
 
-Zones of very different sizes are handled with a small pyramid of bucket sizes
-(``bucket_deg`` x 16^level): a zone goes to the finest level where it overlaps at
-most ``max_fanout`` buckets, which bounds the expansion of large zones. Points are
-keyed on every level that holds zones (a handful of levels at most).
+Zones of very different sizes are handled with a pyramid of buckets: 16 x 16 buckets of
+one level make one of the next, up to a level whose few buckets hold every finite number.
+A zone goes to the finest level where it overlaps at most ``max_fanout`` buckets, which
+bounds the expansion of large zones. Points are keyed on every level that holds zones
+(a handful of levels at most).
 
 Spark picks a broadcast or a shuffle by the size of the zone side; when both sides are
 shuffled on the bucket key, AQE splits buckets that hold a large share of the points (dense clusters).
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions.parsing import rectangle_bounds, rectangle_ok
 
-LEVEL_RATIO = 16
-MAX_LEVELS = 6
+#: A bucket's number loses so many bits from level to level.
+LEVEL_BITS = 4
+MAX_LEVEL = 15
 DEFAULT_BUCKET_DEG = 0.01
 DEFAULT_MAX_FANOUT = 64
 
@@ -37,42 +39,35 @@ def parse_zones(zones: DataFrame, text_col: str = "rect_text", keep: tuple[str,
     )
 
 
-def _level_sizes(bucket_deg: float) -> list[float]:
-    return [bucket_deg * LEVEL_RATIO**lvl for lvl in range(MAX_LEVELS)]
+def bucket_number(value: Column | str, bucket_deg: float, level: int = 0) -> Column:
+    """Number of the bucket of a coordinate: never falls as the coordinate grows, whatever its size."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.shiftright(F.floor(value / F.lit(bucket_deg)), LEVEL_BITS * level)
 
 
-def _fanout(size: float) -> Column:
-    s = F.lit(size)
-    nx = F.floor(F.col("max_x") / s) - F.floor(F.col("min_x") / s) + 1
-    ny = F.floor(F.col("max_y") / s) - F.floor(F.col("min_y") / s) + 1
-    return nx.cast("double") * ny.cast("double")
+def bucket_zones(zones: DataFrame, bucket_deg: float = DEFAULT_BUCKET_DEG, max_fanout: int = DEFAULT_MAX_FANOUT) -> DataFrame:
+    """Zone rows (with bounds) expanded to (zone columns..., level, bx, by)."""
 
+    def fanout(level: int) -> Column:
+        n = [bucket_number(f"max_{c}", bucket_deg, level).cast("double") - bucket_number(f"min_{c}", bucket_deg, level) + 1 for c in "xy"]
+        return n[0] * n[1]
 
-def bucket_zones(zones: DataFrame, bucket_deg: float = DEFAULT_BUCKET_DEG, max_fanout: int = DEFAULT_MAX_FANOUT) -> DataFrame:
-    """Zone rows (with bounds) expanded to (level, bx, by, zone columns...)."""
-    sizes = _level_sizes(bucket_deg)
-    level = F.lit(len(sizes) - 1)
-    for lvl in reversed(range(len(sizes))):
-        level = F.when(_fanout(sizes[lvl]) <= max_fanout, F.lit(lvl)).otherwise(level)
-    with_level = zones.withColumn("level", level)
-    size = F.element_at(F.array(*[F.lit(s) for s in sizes]), F.col("level") + 1)
-    lo_x, hi_x = F.floor(F.col("min_x") / size), F.floor(F.col("max_x") / size)
-    lo_y, hi_y = F.floor(F.col("min_y") / size), F.floor(F.col("max_y") / size)
+    level = F.lit(MAX_LEVEL)
+    for lvl in reversed(range(MAX_LEVEL)):
+        level = F.when(fanout(lvl) <= max_fanout, F.lit(lvl)).otherwise(level)
+    bits = F.col("level") * LEVEL_BITS
+    number = lambda bound: F.call_function("shiftright", bucket_number(bound, bucket_deg), bits)
     return (
-        with_level.withColumn("bx", F.explode(F.sequence(lo_x, hi_x)))
-        .withColumn("by", F.explode(F.sequence(lo_y, hi_y)))
+        zones.withColumn("level", level)
+        .withColumn("bx", F.explode(F.sequence(number("min_x"), number("max_x"))))
+        .withColumn("by", F.explode(F.sequence(number("min_y"), number("max_y"))))
     )
 
 
 def _point_keys(levels: list[int], bucket_deg: float, lon: str, lat: str) -> Column:
-    sizes = _level_sizes(bucket_deg)
     return F.array(
         *[
-            F.struct(
-                F.lit(lvl).alias("level"),
-                F.floor(F.col(lon) / F.lit(sizes[lvl])).alias("bx"),
-                F.floor(F.col(lat) / F.lit(sizes[lvl])).alias("by"),
-            )
+            F.struct(F.lit(lvl).alias("level"), bucket_number(lon, bucket_deg, lvl).alias("bx"), bucket_number(lat, bucket_deg, lvl).alias("by"))
             for lvl in levels
         ]
     )

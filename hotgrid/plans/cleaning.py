@@ -152,8 +152,9 @@ def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("ingest_ts").alias("last_ingest"),
     )
     kept = dedupe(trips, ARRIVAL_ORDER).groupBy("source_file").agg(F.count(F.lit(1)).alias("kept"))
-    return per_file.join(kept, "source_file", "left").select(
-        "source_file", "rows", "valid",
+    same_file = per_file["source_file"].eqNullSafe(kept["source_file"])
+    return per_file.join(kept, same_file, "left").select(
+        per_file["source_file"], "rows", "valid",
         (F.col("rows") - F.coalesce("kept", F.lit(0))).alias("repeated"),
         "late", "first_ingest", "last_ingest",
     )

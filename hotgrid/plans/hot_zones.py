@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hotgrid.functions import parsing as P
 from hotgrid.operators import cells as C
 from hotgrid.operators.range_join import parse_zones, points_in_zones
+from hotgrid.operators.zone_cover import count_in_zones
 from hotgrid.plans.common_sql import NUMBER_RE, VALID_PICKUPS, point_lat, point_lon
 from hotgrid.session import job_dir, shared_dir
 from hotgrid.sources.tables import read_csv_result, read_table, read_trips, read_zones, table_path, write_single_csv
@@ -41,12 +42,13 @@ def zone_ids(zones: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return distinct_zones(zones, keep).withColumn("zone_id", F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
-def zone_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
-    """(rectangle, count): matching (zone line, point row) pairs per zone text."""
-    ids = zone_ids(zones)
-    pairs = points_in_zones(points.select("lon", "lat"), ids.select("zone_id", "mult", "min_x", "min_y", "max_x", "max_y"))
-    counts = pairs.groupBy("zone_id").agg(F.sum("mult").cast("long").alias("count"))
-    return counts.join(ids.select("zone_id", "rectangle"), "zone_id").select("rectangle", "count")
+def zone_counts(points: DataFrame, zones: DataFrame, by: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """(keep..., rectangle, by..., count): matching (zone line, point row) pairs per zone text,
+    apart for each value of the point columns ``by`` and of the zone columns ``keep``."""
+    ids = zone_ids(zones, keep)
+    counts = count_in_zones(points.select("lon", "lat", *by), ids, by)
+    named = counts.join(ids.select("zone_id", "rectangle", "mult", *keep), "zone_id")
+    return named.select(*keep, "rectangle", *by, (F.col("n") * F.col("mult")).alias("count"))
 
 
 def rejected_zone_lines(zones: DataFrame) -> DataFrame:
@@ -138,8 +140,7 @@ def zone_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 def zone_counts_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per (zone list, zone text); the list name trimmed and lower-cased."""
     zones = _zones(spark, data_dir).withColumn("zone_set", F.lower(F.trim("zone_set")))
-    pairs = points_in_zones(C.valid_points(_trips(spark, data_dir), keep=()), distinct_zones(zones, keep=("zone_set",)))
-    return pairs.groupBy("zone_set", "rectangle").agg(F.sum("mult").cast("long").alias("count"))
+    return zone_counts(C.valid_points(_trips(spark, data_dir), keep=()), zones, keep=("zone_set",))
 
 
 def zone_distinct_taxis(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:
@@ -162,15 +163,13 @@ def approx_zone_distinct_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per (zone text, wall-clock pickup date)."""
     pickups = C.valid_pickups(_trips(spark, data_dir), keep=()).withColumn("pickup_date", F.to_date("ts"))
-    pairs = points_in_zones(pickups.select("lon", "lat", "pickup_date"), distinct_zones(_zones(spark, data_dir)))
-    return pairs.groupBy("rectangle", "pickup_date").agg(F.sum("mult").cast("long").alias("count"))
+    return zone_counts(pickups, _zones(spark, data_dir), by=("pickup_date",))
 
 
 def zone_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per (zone text, hour of day) and the hour's share of the zone's total."""
     pickups = C.valid_pickups(_trips(spark, data_dir), keep=()).withColumn("hour", F.hour("ts").cast("int"))
-    pairs = points_in_zones(pickups.select("lon", "lat", "hour"), distinct_zones(_zones(spark, data_dir)))
-    counts = pairs.groupBy("rectangle", "hour").agg(F.sum("mult").cast("long").alias("count"))
+    counts = zone_counts(pickups, _zones(spark, data_dir), by=("hour",))
     # a zone has at most 24 rows here, so the per-zone window stays small
     total = F.sum("count").over(Window.partitionBy("rectangle"))
     return counts.withColumn("share", F.col("count") / total)
