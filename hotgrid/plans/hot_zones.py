@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions import parsing as P
 from hotgrid.operators import cells as C
+from hotgrid.operators.nearest_zone import nearest_zones
 from hotgrid.operators.range_join import parse_zones, points_in_zones
-from hotgrid.operators.zone_cover import count_in_zones
+from hotgrid.operators.zone_cover import count_in_zones, places_outside
 from hotgrid.plans.common_sql import NUMBER_RE, VALID_PICKUPS, point_lat, point_lon
 from hotgrid.session import job_dir, shared_dir
 from hotgrid.sources.tables import read_csv_result, read_table, read_trips, read_zones, table_path, write_single_csv
@@ -160,6 +161,14 @@ def approx_zone_distinct_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_distinct_taxis(spark, data_dir, approximate=True)
 
 
+def uncovered_pickups_nearest_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip row picked up outside all zones, with its nearest zone, so that no demand goes unassigned."""
+    points = C.valid_points(_trips(spark, data_dir))
+    zones = zone_ids(_zones(spark, data_dir))
+    assigned = nearest_zones(places_outside(points, zones), zones)
+    return points.join(assigned, ["lon", "lat"]).select("trip_id", "lon", "lat", "rectangle", "distance")
+
+
 def zone_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per (zone text, wall-clock pickup date)."""
     pickups = C.valid_pickups(_trips(spark, data_dir), keep=()).withColumn("pickup_date", F.to_date("ts"))
@@ -246,6 +255,16 @@ SELECT lower(trim(zone_set)) AS zone_set, rectangle, count(*) AS count FROM pair
 ZONE_DISTINCT_TAXIS_SQL = f"""WITH {ZONES_SQL}
 SELECT rectangle, count(*) AS pickups, count(DISTINCT medallion) AS taxis FROM pairs GROUP BY rectangle"""
 
+_GAP = "greatest(z.min_x - p.lon, p.lon - z.max_x, 0), greatest(z.min_y - p.lat, p.lat - z.max_y, 0)"
+UNCOVERED_PICKUPS_NEAREST_ZONE_SQL = f"""WITH {ZONES_SQL},
+outside AS (SELECT DISTINCT lon, lat FROM points p WHERE lon IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM zones z WHERE p.lon BETWEEN z.min_x AND z.max_x AND p.lat BETWEEN z.min_y AND z.max_y)),
+gaps AS (SELECT p.lon, p.lat, z.rectangle, sqrt(list_sum(list_transform([{_GAP}], lambda g: g * g))) AS distance FROM outside p, zones z),
+nearest AS (SELECT *, min(distance) OVER (PARTITION BY lon, lat) AS least FROM gaps),
+tied AS (SELECT lon, lat, min(rectangle) AS rectangle, arg_min(distance, rectangle) AS distance
+         FROM nearest WHERE distance <= least + 1e-9 GROUP BY lon, lat)
+SELECT p.trip_id, p.lon, p.lat, t.rectangle, t.distance FROM points p JOIN tied t USING (lon, lat)"""
+
 NORMALIZE_RECTANGLES_SQL = f"""
 SELECT rect_text AS rectangle,
   CASE WHEN ok THEN least(CAST({_rect_field(1)} AS DOUBLE), CAST({_rect_field(3)} AS DOUBLE)) END AS min_x,
