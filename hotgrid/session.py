@@ -69,3 +69,9 @@ def materialize(df):
         return df  # already materialized
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def remove_job_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``job_dir`` named for this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
