@@ -1,18 +1,16 @@
 """Scan statistic: the box of cells with the strongest surge over what place and time expect.
 
 All boxes of a grid are judged by their likelihood ratio. Counts of boxes come from
-summed-area tables. For all day ranges of an area at once, the days with more than expected
-bound the ratio; only areas whose bound reaches the best box so far have their ranges judged
-one by one.
+summed-area tables. The days of an area with more pickups than expected bound the ratio of all
+its day ranges. Areas are judged from the highest bound down, until the best box found so far
+is out of reach for the rest.
 
-The grid has a fixed size, so its counts can go to every task. Tasks share the boxes by their
-first column, and the random replicas.
+The grid has a fixed size, so its counts can go to every task; a task judges one replica.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 EQUAL = 1e-9
 #: numpy draws exactly below this many items; beyond it a normal draw is as good.
 EXACT_DRAWS = 10**9
-FOUND = "replica int, x1 int, y1 int, z1 int, x2 int, y2 int, z2 int, pickups long, expected double, llr double"
+#: Areas whose day ranges are judged at once.
+AREAS = 2048
+FOUND = pa.schema(
+    [(name, pa.int32()) for name in ("replica", "x1", "y1", "z1", "x2", "y2", "z2")] + [("pickups", pa.int64()), ("expected", pa.float64()), ("llr", pa.float64())]
+)
 
 
 def dealt_anew(counts: np.ndarray, seed: int) -> np.ndarray:
@@ -48,75 +50,80 @@ def dealt_anew(counts: np.ndarray, seed: int) -> np.ndarray:
     return out.reshape(counts.shape)
 
 
-@dataclass
 class Scan:
     """One grid of counts, ready to judge boxes."""
 
-    counts: np.ndarray
-
-    def __post_init__(self):
-        self.total = int(self.counts.sum())
-        self.days = self.counts.sum((0, 1))
-        self.sums = np.zeros([n + 1 for n in self.counts.shape[:2]] + [self.counts.shape[2]], np.int64)
-        self.sums[1:, 1:] = self.counts.cumsum(0).cumsum(1)
-        self.y1, self.y2 = np.triu_indices(self.counts.shape[1])
-        self.z1, self.z2 = np.triu_indices(self.counts.shape[2])
-        self.best = 0.0
+    def __init__(self, counts: np.ndarray):
+        self.total, days = int(counts.sum()), counts.sum((0, 1))
+        self.share = days / max(self.total, 1)
+        self.sums = np.zeros((counts.shape[0] + 1, counts.shape[1] + 1, counts.shape[2]), np.int64)
+        self.sums[1:, 1:] = counts.cumsum(0).cumsum(1)
+        (x1, x2), (y1, y2) = np.triu_indices(counts.shape[0]), np.triu_indices(counts.shape[1])
+        self.columns, self.rows = np.stack([x1, x2], 1), np.stack([y1, y2], 1)
+        self.z1, self.z2 = np.triu_indices(counts.shape[2])
+
+    def by_day(self, columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Counts per day of areas, given by their first and last column and row."""
+        (x1, x2), (y1, y2) = columns.T, rows.T
+        return self.sums[x2 + 1, y2 + 1] - self.sums[x1, y2 + 1] - self.sums[x2 + 1, y1] + self.sums[x1, y1]
+
+    def bounds(self) -> np.ndarray:
+        """For each range of columns and each of rows, a ratio that no day range exceeds."""
+        out = np.zeros((len(self.columns), len(self.rows)))
+        for i in range(len(out)):
+            c = self.by_day(self.columns[i : i + 1], self.rows).astype(float)
+            here = c.sum(1)
+            e = here[:, None] * self.share
+            over = np.maximum(c - e, 0)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                out[i] = np.where(over > 0, c * np.log(c / e) - over, 0).sum(1) + np.where(here > 0, over.sum(1) ** 2 / (2 * (self.total - here)), 0)
+        return np.nan_to_num(out, nan=0.0, posinf=np.inf)  # an area with all pickups has no surge
 
     def ratio(self, c: np.ndarray, e: np.ndarray) -> np.ndarray:
-        """Likelihood ratios where c > e, else 0."""
+        """Likelihood ratios of boxes with c > e."""
         rest = self.total - c
         with np.errstate(divide="ignore", invalid="ignore"):
-            found = c * np.log(c / e) + np.where(rest > 0, rest * np.log(rest / (self.total - e)), 0)
-        return np.where(c > e, found, 0)
-
-    def areas(self, x1: int, x2: int) -> list[tuple]:
-        """The best boxes so far of one range of columns, as (ratio, pickups, expected, y1, z1, y2, z2)."""
-        columns = self.sums[x2 + 1] - self.sums[x1]
-        by_day = columns[self.y2 + 1] - columns[self.y1]
-        here = by_day.sum(1)
-        share = self.days / max(self.total, 1)
-        expected = here[:, None] * share
-        over = np.maximum(by_day - expected, 0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            bound = np.where(expected > 0, over**2 / expected, 0).sum(1) / 2 * (1 + here / (self.total - here))
-        out = []
-        for i in np.argsort(-bound, kind="stable"):
-            if not bound[i] * (1 + 1e-9) >= self.best - EQUAL and here[i] < self.total:
+            return c * np.log(c / e) + np.where(rest > 0, rest * np.log(rest / (self.total - e)), 0)
+
+    def best(self) -> list[tuple]:
+        """All boxes with the highest ratio: (x1, y1, z1, x2, y2, z2, pickups, expected, ratio)."""
+        bounds = self.bounds().ravel()
+        order, best, out = np.argsort(-bounds), 0.0, []
+        upto_share = np.append(0, self.share.cumsum())
+        share = upto_share[self.z2 + 1] - upto_share[self.z1]
+        for start in range(0, len(order), AREAS):
+            areas = order[start : start + AREAS]
+            areas = areas[bounds[areas] * (1 + 1e-12) >= best - EQUAL]
+            if not len(areas) or not bounds[areas[0]]:
                 break
-            if not here[i]:
-                continue
-            upto, days = np.append(0, by_day[i].cumsum()), np.append(0, self.days.cumsum())
-            c, e = upto[self.z2 + 1] - upto[self.z1], here[i] * (days[self.z2 + 1] - days[self.z1]) / self.total
+            columns, rows = self.columns[areas // len(self.rows)], self.rows[areas % len(self.rows)]
+            upto = np.zeros((len(areas), len(self.share) + 1))
+            np.cumsum(self.by_day(columns, rows), axis=1, out=upto[:, 1:])
+            c, e = upto[:, self.z2 + 1] - upto[:, self.z1], upto[:, -1:] * share
+            over = c - e
+            # the ratio is never above over**2 / 2 * (1 / e + 1 / (total - c))
+            area, days = np.nonzero((over > 0) & (over * over * (self.total - c + e) >= (2 * best - 1e-6) * e * (self.total - c)))
+            c, e = c[area, days], e[area, days]
             found = self.ratio(c, e)
-            self.best = max(self.best, found.max())
-            for k in np.flatnonzero((found > 0) & (found >= self.best - EQUAL)):
-                out.append((float(found[k]), int(c[k]), float(e[k]), int(self.y1[i]), int(self.z1[k]), int(self.y2[i]), int(self.z2[k])))
-        return [box for box in out if box[0] >= self.best - EQUAL]
+            best = max(best, found.max(initial=0))
+            top = np.flatnonzero((found > 0) & (found >= best - EQUAL))
+            boxes = np.column_stack([columns[area[top], 0], rows[area[top], 0], self.z1[days[top]], columns[area[top], 1], rows[area[top], 1], self.z2[days[top]]])
+            out += [(*box, int(n), x, r) for box, n, x, r in zip(boxes.tolist(), c[top].tolist(), e[top].tolist(), found[top].tolist(), strict=True)]
+        return [box for box in out if box[-1] >= best - EQUAL]
 
 
 def strongest_surges(spark: SparkSession, counts: np.ndarray, replicas: int) -> DataFrame:
-    """Boxes that may be the best of the grid (replica 0) and of each random replica.
+    """The best boxes of the grid (replica 0) and of each random replica, ties included.
 
-    Bounds are positions in the grid, inclusive. Every replica with any surge has its best box
-    among the rows; further rows can be weaker ones.
+    Bounds are positions in the grid, inclusive. A replica without any surge has no row.
     """
     shared = spark.sparkContext.broadcast(counts)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scans: dict[int, Scan] = {}
         for batch in batches:
-            rows = []
-            for job in batch.column("id").to_pylist():
-                replica, x1 = divmod(job, counts.shape[0])
-                if replica not in scans:
-                    scans = {replica: Scan(dealt_anew(shared.value, replica) if replica else shared.value)}
-                for x2 in range(x1, counts.shape[0]):
-                    rows += [(replica, x1, y1, z1, x2, y2, z2, c, e, r) for r, c, e, y1, z1, y2, z2 in scans[replica].areas(x1, x2)]
-            names = [part.split()[0] for part in FOUND.split(", ")]
-            types = [pa.int32()] * 7 + [pa.int64(), pa.float64(), pa.float64()]
-            columns = zip(*rows, strict=True) if rows else [[]] * 10
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names=names)
-
-    jobs = (replicas + 1) * counts.shape[0]
-    return spark.range(0, jobs, 1, min(replicas + 1, 4 * spark.sparkContext.defaultParallelism)).mapInArrow(judge, FOUND)
+            for replica in batch.column("id").to_pylist():
+                boxes = Scan(dealt_anew(shared.value, replica) if replica else shared.value).best()
+                yield pa.RecordBatch.from_pylist([dict(zip(FOUND.names, (replica, *box), strict=True)) for box in boxes], FOUND)
+
+    ddl = ", ".join(f"{f.name} {'double' if f.type == pa.float64() else 'long' if f.type == pa.int64() else 'int'}" for f in FOUND)
+    return spark.range(0, replicas + 1, 1, replicas + 1).mapInArrow(judge, ddl)

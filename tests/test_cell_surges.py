@@ -37,10 +37,7 @@ def test_best_box_of_small_grids(seed):
     if seed == 3:
         counts[:] = 0
         counts[2, 2, 2:4] = 7  # one place: nothing is unexpected
-    scan, found = S.Scan(counts), []
-    for x1 in range(4):
-        for x2 in range(x1, 4):
-            found += [(r, x1, y1, z1, x2, y2, z2) for r, _, _, y1, z1, y2, z2 in scan.areas(x1, x2)]
+    found = [(box[-1], *box[:6]) for box in S.Scan(counts).best()]
     want = brute(counts)
     if want is None:
         assert not found
