@@ -32,6 +32,8 @@ FILTER_BITS = 1 << 28
 SEGMENT_BITS = 1 << 16
 #: Places that a task gathers before it sends them on.
 PLACES = 1 << 22
+#: Share of all suspected lines from which one counts as common.
+COMMON = 0.001
 
 
 def line_digest(line: bytes) -> bytes | None:
@@ -134,6 +136,20 @@ def _suspects(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text").mapInArrow(find, schema)
 
 
+def _repeats(suspects: DataFrame) -> DataFrame:
+    """The suspected lines that a smaller id holds too.
+
+    A line that makes up a large share of all is looked up without a shuffle, which would
+    send all its rows to one task. There can't be more than ``1 / COMMON`` such lines.
+    """
+    held = suspects.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("id").alias("n"))
+    held = stored(held.where("first < last").drop("last"), "repeated-lines")
+    common = F.col("n") >= max(1, int(COMMON * suspects.count()))
+    marked = suspects.join(F.broadcast(held.where(common).select("digest", F.col("first").alias("first_of_common"))), "digest", "left")
+    rare = marked.where("first_of_common is null").join(held.where(~common), "digest").where("id > first")
+    return marked.where("id > first_of_common").select("id", "digest").unionByName(rare.select("id", "digest"))
+
+
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in T.slices(batches):
         counts, dropped, kept = [], [], []
@@ -167,7 +183,6 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     rows = T.carried(docs, text, keep + [doc_id] if keep is not None and doc_id not in keep else keep)
     rows = rows.withColumn("id", F.col("row").getField(doc_id))
     suspects = stored(_suspects(rows.where(F.col("id").isNotNull())), "suspected-lines")
-    first = suspects.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    repeated = suspects.join(first, "digest").where("id > first").groupBy("id").agg(F.collect_list("digest").alias("repeated"))
+    repeated = _repeats(suspects).groupBy("id").agg(F.collect_list("digest").alias("repeated"))
     found = rows.join(repeated, "id", "left").select("row", "text", "repeated")
     return found.mapInArrow(_cut, T.result_schema(found, "n_lines long, n_dropped long, kept string"))
