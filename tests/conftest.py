@@ -53,4 +53,5 @@ def duck001(sf001):
 def scratch(spark):
     from hotgrid.session import shared_dir
 
+    os.makedirs(shared_dir(spark), exist_ok=True)
     return tempfile.mkdtemp(prefix="t-", dir=shared_dir(spark))
