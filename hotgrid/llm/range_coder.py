@@ -13,7 +13,7 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096
+BLOCK = 2048
 MAGIC = b"IDR2"
 ONE, TWO, ZERO = 1024, 2048, 1024
 #: Bits of the predictions' shares, and the least and greatest share of one.
@@ -99,7 +99,7 @@ class Range:
 
 
 def encode(ids: np.ndarray) -> list[bytes]:
-    """Blocks of up to 4096 ids (0 to 65535): a header with count and checksum, then the code."""
+    """Blocks of up to 2048 ids (0 to 65535): a header with count and checksum, then the code."""
     n = -(-len(ids) // BLOCK)
     padded = np.zeros(n * BLOCK, np.int32)
     padded[: len(ids)] = ids

@@ -21,7 +21,7 @@ from hotgrid.llm import range_coder
 from hotgrid.llm import text as T
 
 END = 1
-PART_BYTES = 32 << 20
+PART_BYTES = 24 << 20
 KNOWN_WORDS = 1_500_000
 #: A control character; its token stands between words that are tokenized together.
 SEPARATOR = 1

@@ -19,7 +19,7 @@ def test_blocks_round_trip():
             blocks = R.encode(ids)
             assert (R.decode(blocks) == ids).all()
             if n > 1:
-                assert (R.decode(blocks[-1:]) == ids[(n - 1) // 4096 * 4096 :]).all()
+                assert (R.decode(blocks[-1:]) == ids[(n - 1) // R.BLOCK * R.BLOCK :]).all()
     assert sum(map(len, blocks)) < 30_000
     with pytest.raises(ValueError):
         R.decode([blocks[0][:-900] + b"\1" * 900])
