@@ -9,6 +9,7 @@ of the letters is the text's language.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ MIN_SCRIPT_SHARE = 0.01
 OUTSIDE = -1000.0
 PATH_BYTES = 16 << 20
 
-#: First code point of each range and its script; 0 stands for characters that are no letters.
+#: First code point of each range and its script; 0 stands for ranges without letters.
 SCRIPTS = [
     (0x00, 0), (0x41, 1), (0x5B, 0), (0x61, 1), (0x7B, 0), (0xAA, 1), (0xAB, 0), (0xB5, 1), (0xB6, 0), (0xBA, 1), (0xBB, 0),
     (0xC0, 1), (0xD7, 0), (0xD8, 1), (0xF7, 0), (0xF8, 1), (0x370, 2), (0x400, 3), (0x530, 4), (0x590, 5), (0x600, 6),
@@ -37,13 +38,15 @@ SCRIPTS = [
     (0xFF21, 1), (0xFF5B, 0), (0xFF66, 27), (0xFFA0, 21), (0xFFE0, 0), (0x10000, 31), (0x1F000, 0), (0x20000, 29), (0x323B0, 0),
 ]
 _RANGES = np.array([start for start, _ in SCRIPTS])
-_SCRIPT = np.array([script for _, script in SCRIPTS])
-N_SCRIPTS = int(_SCRIPT.max()) + 1
+N_SCRIPTS = max(script for _, script in SCRIPTS) + 1
+#: Script of each code point; digits, punctuation and symbols within a script's range have none.
+_LETTERS = np.array([unicodedata.category(chr(point))[0] in "LM" for point in range(_RANGES[-1] + 1)])
+_SCRIPT = (np.repeat([script for _, script in SCRIPTS], np.diff(_RANGES, append=len(_LETTERS))) * _LETTERS).astype(np.uint8)
 
 
 def byte_scripts(data: np.ndarray) -> np.ndarray:
     """The script of the character that each byte belongs to."""
-    out = _SCRIPT[np.searchsorted(_RANGES, np.arange(128), "right") - 1].astype(np.uint8)[data & 127]
+    out = _SCRIPT[data & 127]
     lead = np.flatnonzero(data >= 0xC0)
     out[data >= 0x80] = 0
     if len(lead):
@@ -53,7 +56,7 @@ def byte_scripts(data: np.ndarray) -> np.ndarray:
         for k in range(1, 4):
             more = np.flatnonzero(size > k)
             point[more] = (point[more] << 6) | (data[lead[more] + k] & 0x3F)
-        script = _SCRIPT[np.searchsorted(_RANGES, point, "right") - 1]
+        script = _SCRIPT[np.minimum(point, len(_SCRIPT) - 1)]
         for k in range(4):
             more = size > k
             out[lead[more] + k] = script[more]

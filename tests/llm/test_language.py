@@ -30,7 +30,7 @@ def model(spark):
 def test_held_out_and_odd_rows(spark, model):
     rng = random.Random(2)
     rows = [(i, text(rng, lang, rng.randint(4, 40)), lang) for i, lang in enumerate(list(WORDS) * 25)]
-    odd = [(1000, None, ""), (1001, "", ""), (1002, " 12 – 3 €\n!", "")]
+    odd = [(1000, None, ""), (1001, "", ""), (1002, " 12 – 3 €\n!", ""), (1003, "١٢٣ ۴", ""), (1004, "१२३", ""), (1005, "، ؟", "")]
     got = L.identify(spark.createDataFrame(rows + odd, "doc_id long, text string, score string"), model).collect()
     assert len(got) == len(rows) + len(odd)
     right = [r.lang_pred == r.row.score for r in got if r.row.doc_id < 1000]
