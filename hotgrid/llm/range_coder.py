@@ -100,6 +100,8 @@ class Range:
 
 def encode(ids: np.ndarray) -> list[bytes]:
     """Blocks of up to 2048 ids (0 to 65535): a header with count and checksum, then the code."""
+    if len(ids) and not 0 <= ids.min() <= ids.max() <= 65535:
+        raise ValueError("a block holds ids from 0 to 65535 only")
     n = -(-len(ids) // BLOCK)
     padded = np.zeros(n * BLOCK, np.int32)
     padded[: len(ids)] = ids

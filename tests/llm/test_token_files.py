@@ -25,6 +25,12 @@ def test_blocks_round_trip():
         R.decode([blocks[0][:-900] + b"\1" * 900])
 
 
+@pytest.mark.parametrize("wrong", [65536, -1])
+def test_ids_beyond_the_range_are_refused(wrong):
+    with pytest.raises(ValueError):
+        R.encode(np.array([5, wrong]))
+
+
 def test_files_hold_what_the_tokenizer_gives(spark, monkeypatch):
     monkeypatch.setattr(F, "PART_BYTES", 500)
     texts = [None, "", " \n", "The cat's 12 hats", "été  ÉTÉ 日本語!!", "<|endoftext|> x<|startoftext|>y", "a b c", "é 'S 'll", "z" * 300]
