@@ -93,16 +93,21 @@ def grid_moments(counts: DataFrame, n_cells: int | Column, keys: tuple[str, ...]
     result does not depend on partitioning. stddev is null unless the variance is
     positive; occupied cells outside the grid still enter the sums.
     """
-    n = n_cells if isinstance(n_cells, Column) else F.lit(int(n_cells))
     cnt = F.col("cnt").cast("decimal(38,0)")
     agg = counts.groupBy(*keys).agg(
         F.sum("cnt").cast("long").alias("total"),
         F.sum(cnt * cnt).cast("decimal(38,0)").alias("sum_sq"),
     )
+    return moments_of_totals(agg, n_cells, keys)
+
+
+def moments_of_totals(totals: DataFrame, n_cells: int | Column, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The moments from ``total`` and ``sum_sq``, the sums of cnt and of its square."""
+    n = n_cells if isinstance(n_cells, Column) else F.lit(int(n_cells))
     n_d = n.cast("double")
     mean = F.col("total").cast("double") / n_d
     variance = F.col("sum_sq").cast("double") / n_d - mean * mean
-    return agg.select(
+    return totals.select(
         *keys,
         n.cast("long").alias("n_cells"),
         "total",
