@@ -3,14 +3,14 @@
 * pickup_kmeans - k-means (k-means|| initialisation) of valid pickup locations;
   centroids and the number of pickups assigned to each.
 * cell_demand_forecast - next-day pickups per map cell from the counts of the
-  previous days (lags 1, 2 and 7) and the weekday, by linear regression trained on
+  previous days (lags 1, 2 and 7, and the week) and the weekday, by linear regression trained on
   all but the last ``holdout_days`` dates and reported on those dates.
 * hot_cell_next_day_classifier - whether a map cell is a significant daily Gi* hot
   spot (two-dimensional, per date) tomorrow, from today's count and score, by
   logistic regression with the same time split.
 
-The per-date panels are built with equi-joins on (x, y, date shifted by a lag), so
-every step is a keyed join or aggregation.
+Earlier days reach a date by shifting their own date, so every step is a keyed join or
+aggregation.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from hotgrid.operators import cells as C
 from hotgrid.operators import getis_ord as G
 from hotgrid.plans.hot_cells import trips_of
+from hotgrid.session import materialize
 
 MAP_GRID_CELLS = 81 * 41  # two-dimensional study grid: 81 longitude x 41 latitude cells
 HOT = 1.96
@@ -51,17 +52,16 @@ def daily_map_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.groupBy("x", "y", F.to_date("ts").alias("pickup_date")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _lagged(counts: DataFrame, lags: tuple[int, ...]) -> DataFrame:
-    """(x, y, pickup_date, cnt, lag_<d>...) over every date a cell has a pickup on
-    or after one of its lags; missing counts are 0."""
-    keys = counts.select("x", "y", "pickup_date")
-    for d in lags:
-        keys = keys.union(counts.select("x", "y", F.date_add("pickup_date", d).alias("pickup_date")))
-    panel = keys.distinct().join(counts, ["x", "y", "pickup_date"], "left")
-    for d in lags:
-        shifted = counts.select("x", "y", F.date_add("pickup_date", d).alias("pickup_date"), F.col("cnt").alias(f"lag_{d}"))
-        panel = panel.join(shifted, ["x", "y", "pickup_date"], "left")
-    return panel.fillna(0, ["cnt", *[f"lag_{d}" for d in lags]])
+def _week_before(counts: DataFrame, lags: tuple[int, ...]) -> DataFrame:
+    """(x, y, pickup_date, cnt, week, lag_<d>...) for each date and cell with pickups in the week before it.
+
+    Only earlier days decide which rows exist; cnt is 0 where the date itself has no pickups.
+    """
+    later = counts.select("x", "y", "pickup_date", "cnt", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("back"))
+    known = later.groupBy("x", "y", F.date_add("pickup_date", F.col("back")).alias("pickup_date")).agg(
+        F.sum("cnt").alias("week"), *[F.sum(F.when(F.col("back") == d, F.col("cnt")).otherwise(0)).alias(f"lag_{d}") for d in lags]
+    )
+    return known.join(counts, ["x", "y", "pickup_date"], "left").fillna(0, ["cnt"])
 
 
 def _split_date(counts: DataFrame, holdout_days: int):
@@ -69,13 +69,15 @@ def _split_date(counts: DataFrame, holdout_days: int):
 
 
 def cell_demand_forecast(spark: SparkSession, data_dir: str, holdout_days: int = 7) -> DataFrame:
-    """Predicted and actual pickups per map cell on the held-out last dates."""
-    counts = daily_map_counts(spark, data_dir)
-    last_day = counts.agg(F.max("pickup_date")).scalar()
-    panel = _lagged(counts, (1, 2, 7)).where(F.col("pickup_date") <= last_day).withColumn(
-        "weekday", F.dayofweek("pickup_date").cast("double")
-    )
-    cols = ["lag_1", "lag_2", "lag_7", "weekday"]
+    """Predicted and actual pickups on the held-out last dates, per map cell with pickups in the week before.
+
+    The first seven dates have no full week before them and aren't learned from.
+    """
+    counts = materialize(daily_map_counts(spark, data_dir))
+    ends = counts.agg(F.date_add(F.min("pickup_date"), 7).alias("first"), F.max("pickup_date").alias("last"))
+    in_range = F.col("pickup_date").between(ends.select("first").scalar(), ends.select("last").scalar())
+    panel = _week_before(counts, (1, 2, 7)).where(in_range).withColumn("weekday", F.dayofweek("pickup_date").cast("double"))
+    cols = ["lag_1", "lag_2", "lag_7", "week", "weekday"]
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(
         panel.withColumns({c: F.col(c).cast("double") for c in cols}).withColumn("label", F.col("cnt").cast("double"))
     )

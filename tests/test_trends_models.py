@@ -21,21 +21,36 @@ def test_optimized_band_picks_peak_radius(spark, sf001, duck001):
     assert list(zip(got.x, got.y, got.z)) == list(zip(want.x, want.y, want.z))
 
 
-def test_emerging_hot_spots_follow_daily_scores(spark, sf001, duck001):
-    scores = duck001.execute(H.CELL_SCORES_SQL).fetchdf().dropna()
+def test_emerging_hot_spots_follow_daily_scores(spark, sf001):
+    scores = M.daily_map_scores(M.daily_map_counts(spark, sf001)).toPandas().dropna()
+    scores["day"] = pd.to_datetime(scores.pickup_date).map(lambda d: d.toordinal())
     got = T.emerging_hot_spots(spark, sf001).toPandas().set_index(["x", "y"])
+    assert len(got) > 3
     for (x, y), g in scores.groupby(["x", "y"]):
-        hot = int((g.getis_ord >= 1.96).sum())
-        if hot == 0:
+        hot = g[g.getis_ord >= 1.96]
+        if hot.empty:
             assert (x, y) not in got.index
             continue
         row = got.loc[(x, y)]
-        assert row.days == len(g) and row.hot_days == hot
-        if len(g) > 1 and g.z.nunique() > 1:
-            slope = np.polyfit(g.z.astype(float), g.getis_ord, 1)[0]
+        assert (row.days, row.hot_days, row.first_hot_date, row.last_hot_date) == (len(g), len(hot), hot.pickup_date.min(), hot.pickup_date.max())
+        assert (row.category == "new") == (hot.day.min() == scores.day.max())
+        if len(g) > 1:
+            slope = np.polyfit(g.day - g.day.min(), g.getis_ord, 1)[0]
             assert abs(row.trend - slope) < 1e-6 * max(1.0, abs(slope))
 
 
+def test_every_category_over_the_turn_of_a_month(spark):
+    dates = [d.date() for d in pd.date_range("2009-01-22", periods=20)]
+    series = {
+        "intensifying": [3 + i / 2 + i % 2 for i in range(20)], "diminishing": [15 - i / 2 + i % 2 for i in range(20)],
+        "persistent": [5.0 + i % 2 for i in range(20)], "new": [0.0] * 19 + [4.0], "sporadic": [4.0 * (i % 2) for i in range(20)], "cold": [0.5] * 20,
+    }
+    rows = [(d, i, 0, float(g)) for i, values in enumerate(series.values()) for d, g in zip(dates, values)]
+    rows += [(dates[3], 9, 0, 9.0), (dates[4], 10, 0, None)]  # hot whenever it has pickups, but on one date only
+    got = T.classify_trends(spark.createDataFrame(rows, "pickup_date date, x int, y int, getis_ord double"))
+    assert {r.x: r.category for r in got.collect()} == {i: c for i, c in enumerate(series) if c != "cold"} | {9: "sporadic"}
+
+
 def test_pseudo_p_values_are_valid(spark, sf001):
     got = T.gi_star_pseudo_p_values(spark, sf001, permutations=19).toPandas()
     assert len(got) == H.cell_counts(spark, sf001).count()
@@ -54,12 +69,20 @@ def test_kmeans_assigns_every_valid_pickup(spark, sf001):
     assert sorted(np.bincount(nearest, minlength=8)) == sorted(got["size"])
 
 
-def test_forecast_beats_mean_on_held_out_days(spark, sf001):
+def test_forecast_beats_simple_guesses_on_held_out_days(spark, sf001):
     got = M.cell_demand_forecast(spark, sf001).toPandas()
-    assert pd.to_datetime(got.pickup_date).nunique() <= 7
-    model = np.sqrt(((got.actual - got.predicted) ** 2).mean())
-    mean = np.sqrt(((got.actual - got.actual.mean()) ** 2).mean())
-    assert model < mean
+    counts = M.daily_map_counts(spark, sf001).toPandas()
+    counts["pickup_date"] = pd.to_datetime(counts.pickup_date)
+    cnt = {(r.x, r.y, r.pickup_date): r.cnt for r in counts.itertuples()}
+    held = pd.date_range(end=counts.pickup_date.max(), periods=7)
+    # Rows depend on the week before only, whatever the date itself brings.
+    want = {(x, y, d) for x, y, seen in cnt for d in held if 1 <= (d - seen).days <= 7}
+    keys = list(zip(got.x, got.y, pd.to_datetime(got.pickup_date)))
+    assert len(keys) == len(want) and set(keys) == want
+    assert list(got.actual) == [cnt.get(k, 0) for k in keys]
+    error = lambda guess: np.sqrt(((got.actual - guess) ** 2).mean())
+    assert error(got.predicted) < min(error(got.previous_day), error(got.actual.mean()))
+    print("held-out errors", error(got.predicted), error(got.previous_day), error(got.actual.mean()))
 
 
 def test_classifier_beats_base_rate_on_held_out_days(spark, sf001):
