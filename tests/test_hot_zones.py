@@ -2,6 +2,7 @@
 
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +67,11 @@ def test_join_plan_has_no_cartesian_product(spark, sf001):
     plan = Z.zone_counts_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_estimated_cabs_per_zone_are_the_exact_ones(spark, sf0001):
+    got = {r.rectangle: (r.pickups, r.taxis_est) for r in Z.approx_zone_distinct_taxis(spark, sf0001).collect()}
+    con = duckdb.connect()
+    for t in ("trip_points", "zone_boxes"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf0001}/{t}.parquet'")
+    assert got == {r[0]: r[1:] for r in con.execute(Z.ZONE_DISTINCT_TAXIS_SQL).fetchall()}
